@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslake.functions.dates import normalize_date
-from presslake.functions.text import char_count, clean_text, detect_language
+from presslake.functions.text import char_count, clean_columns, detect_language
 from presslake.schemas import SILVER_COLUMNS
 
 DEFAULT_CATEGORY = "Non classé"
@@ -31,13 +31,8 @@ def as_of_col(as_of) -> Column:
 
 def with_clean_fields(raw: DataFrame) -> DataFrame:
     """Add the cleaned title, author, content and category next to the raw fields."""
-    return raw.withColumns(
-        {
-            "_title": clean_text("title"),
-            "_author": clean_text("author"),
-            "_content": clean_text("content"),
-            "_category": clean_text("category"),
-        }
+    return clean_columns(
+        raw, {"_title": "title", "_author": "author", "_content": "content", "_category": "category"}
     )
 
 
@@ -65,6 +60,7 @@ def silver_filter(raw: DataFrame) -> DataFrame:
 def silver_transform(raw: DataFrame, as_of) -> DataFrame:
     """Valid raw rows in the silver shape; duplicates are kept."""
     c = with_clean_fields(raw).filter(_valid_title(F.col("_title")) & _valid_content(F.col("_content")))
+    c = detect_language(c, "_content", "language", out="_language")
     out = c.select(
         "seq",
         "article_id",
@@ -76,7 +72,7 @@ def silver_transform(raw: DataFrame, as_of) -> DataFrame:
         char_count("_content").alias("content_length"),
         "source",
         "url",
-        detect_language(F.col("_content"), F.col("language")).alias("language"),
+        F.col("_language").alias("language"),
         "country",
         "scraped_at",
         as_of_col(as_of).alias("processed_at"),
@@ -105,7 +101,7 @@ def silver_articles(raw: DataFrame, as_of) -> DataFrame:
 
 def reject_flags(raw: DataFrame) -> DataFrame:
     """Each raw row with ``reason`` = 'title', 'content' or null (valid), plus ``seq``, ``source``, ``article_id``."""
-    c = with_clean_fields(raw)
+    c = clean_columns(raw, {"_title": "title", "_content": "content"})
     return c.select(
         "seq", "article_id", "source", "batch_id", reject_reason(F.col("_title"), F.col("_content")).alias("reason")
     )

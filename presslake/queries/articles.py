@@ -48,14 +48,15 @@ def normalize_whitespace(spark, tables_dir):
 
 
 def clean_text(spark, tables_dir):
-    return raw(spark, tables_dir).select(
-        "seq", *[tx.clean_text(c).alias(c) for c in ["title", "author", "content", "category"]]
-    )
+    fields = ["title", "author", "content", "category"]
+    cleaned = tx.clean_columns(raw(spark, tables_dir), {f"_{c}": c for c in fields})
+    return cleaned.select("seq", *[F.col(f"_{c}").alias(c) for c in fields])
 
 
 def detect_language(spark, tables_dir):
-    return raw(spark, tables_dir).select(
-        "seq", tx.detect_language(tx.clean_text("content"), F.col("language")).alias("language")
+    cleaned = tx.clean_columns(raw(spark, tables_dir), {"_content": "content"})
+    return tx.detect_language(cleaned, "_content", "language", out="_language").select(
+        "seq", F.col("_language").alias("language")
     )
 
 

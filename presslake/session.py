@@ -29,7 +29,24 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def spread(df):
+    """Give text-heavy work at least one partition per core.
+
+    A table stored as a single row group scans as one task; regex-heavy cleaning would then run
+    on one core. Large tables already scan as many partitions and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+# Tables whose rows carry long texts (article bodies, pages, event values).
+TEXT_TABLES = {"raw_articles", "web_pages", "article_stream"}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one stored Parquet table ``name`` from ``tables_dir``."""
     use_utc(spark)
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in TEXT_TABLES else df

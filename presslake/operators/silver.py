@@ -57,8 +57,9 @@ def silver_filter(raw: DataFrame) -> DataFrame:
     )
 
 
-def silver_transform(raw: DataFrame, as_of) -> DataFrame:
-    """Valid raw rows in the silver shape; duplicates are kept."""
+def silver_transform(raw: DataFrame, as_of, keep: list[str] | None = None) -> DataFrame:
+    """Valid raw rows in the silver shape; duplicates are kept. ``keep`` carries extra input columns."""
+    keep = keep or []
     c = with_clean_fields(raw).filter(_valid_title(F.col("_title")) & _valid_content(F.col("_content")))
     c = detect_language(c, "_content", "language", out="_language")
     out = c.select(
@@ -77,8 +78,9 @@ def silver_transform(raw: DataFrame, as_of) -> DataFrame:
         "scraped_at",
         as_of_col(as_of).alias("processed_at"),
         F.lit("silver").alias("layer"),
+        *keep,
     )
-    return out.select(*SILVER_COLUMNS)
+    return out.select(*SILVER_COLUMNS, *keep)
 
 
 def first_per_key(df: DataFrame, key: str | list[str], order: list[Column] | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from presslake.functions import text as tx
 from presslake.operators import enrich as en
 from presslake.operators import gold as gd
 from presslake.operators import silver as sv
-from presslake.session import read_table
+from presslake.session import materialize, read_table
 
 # The run clock used when a caller gives none: the end of the article period.
 DEFAULT_AS_OF = "2026-07-01T00:00:00"
@@ -24,12 +24,16 @@ def raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_articles")
 
 
-def silver(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return sv.silver_articles(raw(spark, tables_dir), as_of)
+def silver(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, stored: bool = False) -> DataFrame:
+    """Deduplicated silver articles of the raw table; ``stored`` writes them once for several readers."""
+    s = sv.silver_articles(raw(spark, tables_dir), as_of)
+    return materialize(s, "silver_articles") if stored else s
 
 
-def enriched(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return en.enrich_articles(silver(spark, tables_dir, as_of), as_of)
+def enriched(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, stored: bool = False) -> DataFrame:
+    """Enriched articles; ``stored`` writes them once for several readers."""
+    e = en.enrich_articles(silver(spark, tables_dir, as_of), as_of)
+    return materialize(e, "enriched_articles") if stored else e
 
 
 # --- text cleaning -------------------------------------------------------------------------
@@ -172,7 +176,7 @@ def top_keywords(spark, tables_dir):
 
 
 def news_trends(spark, tables_dir):
-    return gd.news_trends(silver(spark, tables_dir), DEFAULT_AS_OF)
+    return gd.news_trends(silver(spark, tables_dir, stored=True), DEFAULT_AS_OF)
 
 
 def source_word_stats(spark, tables_dir):

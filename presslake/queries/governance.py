@@ -47,7 +47,7 @@ def quality_trend_daily(spark, tables_dir):
 def catalog_counts(spark, tables_dir):
     """Catalog entries after a run over the raw batch: counts of bronze, silver and gold outputs."""
     r = raw(spark, tables_dir)
-    s = silver(spark, tables_dir).persist()
+    s = silver(spark, tables_dir, stored=True)
     gold = gd.gold_tables(s, DEFAULT_AS_OF)
     parts = [
         r.select(F.lit("bronze_articles").alias("dataset_id")),

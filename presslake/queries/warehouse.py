@@ -48,7 +48,7 @@ def dim_date(spark, tables_dir):
 
 
 def fact_articles(spark, tables_dir):
-    e = enriched(spark, tables_dir)
+    e = enriched(spark, tables_dir, stored=True)
     sources = wh.with_dimension(read_table(spark, tables_dir, "wh_sources"), wh.source_names(e), "source_id", "source_name")
     categories = wh.with_dimension(
         read_table(spark, tables_dir, "wh_categories"), wh.category_names(e), "category_id", "category_name"
@@ -71,7 +71,7 @@ def fact_articles(spark, tables_dir):
 
 def fact_incremental_load(spark, tables_dir):
     w = stored_warehouse(spark, tables_dir, "fact_incremental_load")
-    wh.load_batch(w, enriched(spark, tables_dir), DEFAULT_AS_OF)
+    wh.load_batch(w, enriched(spark, tables_dir, stored=True), DEFAULT_AS_OF)
     before = read_table(spark, tables_dir, "wh_facts").select("article_id", F.lit(False).alias("_old"))
     facts = w.read(wh.FACT)
     return facts.join(before, "article_id", "left").select(
@@ -81,13 +81,13 @@ def fact_incremental_load(spark, tables_dir):
 
 def gold_snapshots(spark, tables_dir):
     w = wh.Warehouse(spark, run_dir(spark, "gold_snapshots"))
-    gold = gd.gold_tables(silver(spark, tables_dir), DEFAULT_AS_OF)
+    gold = gd.gold_tables(silver(spark, tables_dir, stored=True), DEFAULT_AS_OF)
     added = wh.append_snapshots(w, gold)
     return added.select("table_name", "key", "article_count")
 
 
 def trends_json(spark, tables_dir):
-    t = gd.news_trends(silver(spark, tables_dir), DEFAULT_AS_OF)
+    t = gd.news_trends(silver(spark, tables_dir, stored=True), DEFAULT_AS_OF)
     return t.select(
         "category", F.to_json("sample_titles").alias("sample_titles_json"), F.to_json("sources").alias("sources_json")
     )
@@ -105,14 +105,14 @@ def v_language_distribution(spark, tables_dir):
 
 def warehouse_load(spark, tables_dir):
     w = stored_warehouse(spark, tables_dir, "warehouse_load")
-    gold = gd.gold_tables(silver(spark, tables_dir), DEFAULT_AS_OF)
-    return wh.load_batch(w, enriched(spark, tables_dir), DEFAULT_AS_OF, gold=gold)
+    gold = gd.gold_tables(silver(spark, tables_dir, stored=True), DEFAULT_AS_OF)
+    return wh.load_batch(w, enriched(spark, tables_dir, stored=True), DEFAULT_AS_OF, gold=gold)
 
 
 def warehouse_replay_batches(spark, tables_dir):
     """Facts after loading every batch in run order; one ordered pass equals the batch-by-batch replay."""
     w = stored_warehouse(spark, tables_dir, "warehouse_replay_batches")
-    e = enriched(spark, tables_dir)
+    e = enriched(spark, tables_dir, stored=True)
     batches = read_table(spark, tables_dir, "raw_articles").select("seq", "batch_id")
     ordered = wh.batch_order(e.join(batches, "seq"))
     wh.load_batch(w, ordered, DEFAULT_AS_OF, order="load_order")
@@ -135,7 +135,7 @@ def warehouse_sql(spark, tables_dir, text: str | None = None):
 
 
 def snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wh.snapshot_rows(gd.gold_tables(silver(spark, tables_dir), DEFAULT_AS_OF))
+    return wh.snapshot_rows(gd.gold_tables(silver(spark, tables_dir, stored=True), DEFAULT_AS_OF))
 
 
 def serve_top_sources(spark, tables_dir):
@@ -161,5 +161,5 @@ def serve_kpis(spark, tables_dir):
 def dashboard_refresh(spark, tables_dir):
     """Write the gold snapshots, then serve every panel from the latest stored snapshot."""
     w = wh.Warehouse(spark, run_dir(spark, "dashboard_refresh"))
-    wh.append_snapshots(w, gd.gold_tables(silver(spark, tables_dir), DEFAULT_AS_OF))
+    wh.append_snapshots(w, gd.gold_tables(silver(spark, tables_dir, stored=True), DEFAULT_AS_OF))
     return sv.refresh(spark, w.read("gold_snapshots", wh.SNAPSHOT_SCHEMA))

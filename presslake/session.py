@@ -50,3 +50,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str):
     use_utc(spark)
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     return spread(df) if name in TEXT_TABLES else df
+
+
+def materialize(df, job: str):
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Used at layer boundaries where one layer feeds several branches of a job: the branches then
+    scan the stored layer (with column pruning) instead of recomputing it, and the lineage is cut,
+    so a lost executor re-reads files rather than replaying the whole cleaning.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

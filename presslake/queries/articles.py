@@ -206,3 +206,14 @@ def category_daily_trend(spark, tables_dir):
 def source_daily_volume(spark, tables_dir):
     return gd.source_daily_volume(enriched(spark, tables_dir))
 
+
+
+def model_language_detect(spark, tables_dir):
+    """Languages predicted by a classifier trained on rows whose declared and rule labels agree."""
+    from presslake.operators import langmodel as lm
+
+    r = raw(spark, tables_dir).withColumn("declared", F.col("language"))
+    s = materialize(sv.silver_dedup(sv.silver_transform(r, DEFAULT_AS_OF, keep=["declared"])), "language_model_input")
+    train_rows, _ = lm.split(lm.labelled(s))
+    model = lm.train(train_rows)
+    return lm.predict(model, s).select("seq", "predicted")

@@ -88,10 +88,14 @@ def read_json_rows(spark: SparkSession, path: str, schema: T.StructType = BRONZE
 
 
 def scan_bronze(spark: SparkSession, path: str, multiline: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(articles, unreadable) read back from bronze JSON; unreadable records are set aside, not raised."""
+    """(articles, unreadable) read back from bronze JSON; unreadable records are set aside, not raised.
+
+    Unreadable rows keep their text in ``_corrupt_record`` next to ``seq``; Spark refuses a scan
+    that reads the corrupt-record column alone, so use both columns when counting them.
+    """
     df = read_json_rows(spark, path, multiline=multiline)
     bad = F.col(CORRUPT).isNotNull()
-    return df.filter(~bad).drop(CORRUPT), df.filter(bad).select(CORRUPT)
+    return df.filter(~bad).drop(CORRUPT), df.filter(bad).select("seq", CORRUPT)
 
 
 def write_json(df: DataFrame, path: str) -> None:

@@ -1,0 +1,16 @@
+"""Jobs over the stored tables, one function per job: ``fn(spark, tables_dir) -> DataFrame``.
+
+Some jobs also have a statement of their result in plain SQL (``sql/<job>.sql``), written for
+an embedded SQL engine over the same tables and used to check the jobs.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name to the SQL text that states its result."""
+    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}

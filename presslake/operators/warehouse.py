@@ -270,6 +270,18 @@ class Warehouse:
     def count(self, table: str) -> int:
         return self.read(table).count() if self.exists(table) else 0
 
+    def counts(self, tables: list[str]) -> dict[str, int]:
+        """Row counts of several tables in one job (absent tables count 0)."""
+        present = [t for t in tables if self.exists(t)]
+        out = {t: 0 for t in tables}
+        if present:
+            parts = [self.read(t).select(F.lit(t).alias("t")) for t in present]
+            union = parts[0]
+            for p in parts[1:]:
+                union = union.unionByName(p)
+            out.update({r["t"]: r["n"] for r in union.groupBy("t").agg(F.count("*").alias("n")).collect()})
+        return out
+
     def seed(self, sources: DataFrame, categories: DataFrame, facts: DataFrame) -> None:
         """Store an already loaded star schema: its dimensions, facts and the dates they carry."""
         self.overwrite(DIM_SOURCE, sources)
@@ -331,7 +343,7 @@ def load_batch(
     stamp = as_of_col(as_of)
     batch = enriched.persist()
     tables = [DIM_SOURCE, DIM_CATEGORY, DIM_DATE, DIM_LANGUAGE, FACT]
-    before = {t: wh.count(t) for t in tables}
+    before = wh.counts(tables)
 
     langs = wh.read(DIM_LANGUAGE, LANGUAGE_SCHEMA)
     wh.append(DIM_LANGUAGE, language_dim(spark).join(langs.select("language_code"), "language_code", "left_anti"))
@@ -360,7 +372,7 @@ def load_batch(
     if gold is not None:
         append_snapshots(wh, gold)
 
-    after = {t: wh.count(t) for t in tables}
+    after = wh.counts(tables)
     batch.unpersist()
     rows = [(t, after[t], after[t] - before[t]) for t in tables]
     return spark.createDataFrame(rows, "table_name string, rows_after long, rows_added long")

@@ -19,19 +19,15 @@ def ingest_batch_hourly(spark, tables_dir):
     r = raw(spark, tables_dir)
     root = run_dir(spark, "landing")
     lake.land_hourly(r, root, lake.batch_time(F.col("batch_id"), DEFAULT_AS_OF))
-    back = spark.read.json(root)
-    cols = ["year", "month", "day", "hour"]
-    return back.groupBy(*[F.lpad(F.col(c).cast("string"), 2 if c != "year" else 4, "0").alias(c) for c in cols]).agg(
-        F.count("*").alias("rows")
-    )
+    return lake.folder_counts(spark, root, ["year", "month", "day", "hour"])
 
 
 def bronze_by_source(spark, tables_dir):
     r = raw(spark, tables_dir)
     root = run_dir(spark, "bronze")
     lake.store_bronze(r, root, DEFAULT_AS_OF)
-    back = spark.read.option("basePath", root).json(root)
-    return back.groupBy(F.col("source_key").cast("string").alias("source_key")).agg(F.count("*").alias("rows"))
+    counts = lake.folder_counts(spark, root, ["source_key", "year", "month", "day"])
+    return counts.groupBy("source_key").agg(F.sum("rows").alias("rows"))
 
 
 def scan_bronze(spark, tables_dir):

@@ -42,7 +42,7 @@ def ingest_dual(spark, tables_dir, mode: str = "both"):
     if mode in ("batch", "both"):
         root = run_dir(spark, "landing")
         lake.land_hourly(batch, root, lake.batch_time(F.col("batch_id"), DEFAULT_AS_OF))
-        rows.append(("lake", spark.read.json(root).count()))
+        rows.append(("lake", lake.folder_counts(spark, root, ["year"]).agg(F.sum("rows")).first()[0]))
     if mode in ("streaming", "both"):
         sent = ev.publish(ev.envelope(batch, DEFAULT_AS_OF), path=run_dir(spark, "topic"))
         rows.append(("stream", sent))
@@ -82,10 +82,8 @@ def stream_source_counts(spark, tables_dir):
 def stream_to_bronze(spark, tables_dir):
     base = run_dir(spark, "stream_bronze")
     sj.stream_to_bronze(topic_records(spark, tables_dir), f"{base}/bronze", f"{base}/checkpoint")
-    back = spark.read.json(f"{base}/bronze")
-    return back.groupBy(F.col("source_key").cast("string").alias("source_key"), F.to_date("day").alias("day")).agg(
-        F.count("*").alias("rows")
-    )
+    back = spark.read.schema("source_key string, day date").json(f"{base}/bronze")
+    return back.groupBy("source_key", "day").agg(F.count("*").alias("rows"))
 
 
 def stream_dedup_watermark(spark, tables_dir):

@@ -40,10 +40,13 @@ def hour_parts(ts: Column) -> dict[str, Column]:
 
 
 def land_hourly(rows: DataFrame, root: str, ingested_at: Column) -> None:
-    """Append rows unchanged as JSON under year=/month=/day=/hour= of their ingestion time."""
+    """Append rows unchanged as JSON under year=/month=/day=/hour= of their ingestion time.
+
+    A batch lands in the folder of its own hour, so each task writes one file there; no shuffle
+    is needed to keep the file count down.
+    """
     parts = hour_parts(ingested_at)
-    keyed = rows.withColumns(parts).hint("rebalance", *parts)
-    keyed.write.mode("append").partitionBy(*parts).json(root)
+    rows.withColumns(parts).write.mode("append").partitionBy(*parts).json(root)
 
 
 def source_key(source: Column) -> Column:
@@ -87,6 +90,12 @@ def read_json_rows(spark: SparkSession, path: str, schema: T.StructType = BRONZE
     )
 
 
+def folder_counts(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """Rows per partition folder under ``root``; only the folder keys are read (no schema inference)."""
+    schema = ", ".join(f"{k} string" for k in keys)
+    return spark.read.schema(schema).json(root).groupBy(*keys).agg(F.count("*").alias("rows"))
+
+
 def scan_bronze(spark: SparkSession, path: str, multiline: bool = False) -> tuple[DataFrame, DataFrame]:
     """(articles, unreadable) read back from bronze JSON; unreadable records are set aside, not raised.
 

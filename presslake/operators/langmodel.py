@@ -44,8 +44,8 @@ def train(rows: DataFrame) -> PipelineModel:
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Predicted language per row; text under 30 characters is 'unknown'."""
-    indexer = model.stages[0]
+    indexer, hashing, bayes = model.stages
     back = IndexToString(inputCol="prediction", outputCol="_code", labels=indexer.labels)
-    scored = back.transform(model.transform(with_words(rows).withColumn("label_code", F.lit(LANGUAGES[0]))))
+    scored = back.transform(bayes.transform(hashing.transform(with_words(rows))))
     short = F.col("content").isNull() | (F.length("content") < MIN_CHARS)
     return scored.withColumn("predicted", F.when(short, F.lit("unknown")).otherwise(F.col("_code")))

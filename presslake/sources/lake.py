@@ -42,11 +42,13 @@ def hour_parts(ts: Column) -> dict[str, Column]:
 def land_hourly(rows: DataFrame, root: str, ingested_at: Column) -> None:
     """Append rows unchanged as JSON under year=/month=/day=/hour= of their ingestion time.
 
-    A batch lands in the folder of its own hour, so each task writes one file there; no shuffle
-    is needed to keep the file count down.
+    Rows are rebalanced by folder first: without it every task writes a file into every hour it
+    holds (tasks × hours small files); with it adaptive execution packs each folder into few
+    files and splits an hour holding a large share of the batch over several tasks.
     """
     parts = hour_parts(ingested_at)
-    rows.withColumns(parts).write.mode("append").partitionBy(*parts).json(root)
+    keyed = rows.withColumns(parts).hint("rebalance", *parts)
+    keyed.write.mode("append").partitionBy(*parts).json(root)
 
 
 def source_key(source: Column) -> Column:

@@ -217,7 +217,7 @@ def snapshot_rows(gold: dict[str, DataFrame]) -> DataFrame:
                 F.lit(table).alias("table_name"),
                 F.col(key).cast("string").alias("key"),
                 F.col(count).cast("long").alias("article_count"),
-                F.col("computed_at"),
+                F.col("computed_at").cast("timestamp").alias("computed_at"),
                 payload.alias("payload"),
             )
         )

@@ -208,6 +208,19 @@ def catalog_seed(spark: SparkSession, as_of) -> DataFrame:
     return df.withColumn("updated_at", as_of_col(as_of))
 
 
+def register(catalog: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add entries whose dataset_id is not registered yet; registered entries are left as they are."""
+    return catalog.unionByName(entries.join(catalog.select("dataset_id"), "dataset_id", "left_anti"))
+
+
+def list_datasets(catalog: DataFrame) -> DataFrame:
+    return catalog.orderBy("layer", "name")
+
+
+def get_dataset(catalog: DataFrame, dataset_id: str) -> DataFrame:
+    return catalog.filter(F.col("dataset_id") == dataset_id)
+
+
 def refresh_counts(catalog: DataFrame, counts: DataFrame, as_of) -> DataFrame:
     """Catalog entries with new (dataset_id, record_count) values and update time; others unchanged."""
     c = counts.select("dataset_id", F.col("record_count").alias("_new"), F.lit(True).alias("_hit"))

@@ -119,7 +119,13 @@ def long_form_flag(spark, tables_dir):
 
 
 def enrich_articles(spark, tables_dir):
-    return enriched(spark, tables_dir).select(
+    """Enriched articles, written as Parquet partitioned by publication year, month and source."""
+    from presslake.session import run_dir
+    from presslake.sources import lake
+
+    path = run_dir(spark, "enriched_articles")
+    lake.write_enriched(enriched(spark, tables_dir), path)
+    return lake.read_enriched(spark, path).select(
         "seq",
         "article_id",
         "source",

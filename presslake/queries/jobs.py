@@ -48,7 +48,7 @@ def spark_transform_job(spark, tables_dir):
     lake.write_json(silver(spark, tables_dir), f"{base}/silver")
     s = spark.read.schema(SILVER).json(f"{base}/silver")
     lake.write_enriched(en.enrich_articles(s, DEFAULT_AS_OF), f"{base}/enriched")
-    out = spark.read.parquet(f"{base}/enriched")
+    out = lake.read_enriched(spark, f"{base}/enriched")
     return out.select("seq", "word_count", "reading_time_min", "published_at_ts", "pub_year", "pub_month", "is_long_form")
 
 
@@ -57,7 +57,7 @@ def spark_aggregations_job(spark, tables_dir):
     base = run_dir(spark, "aggregations_job")
     e = en.enrich_articles(silver(spark, tables_dir), DEFAULT_AS_OF)
     lake.write_enriched(e, f"{base}/enriched.parquet")
-    lake.read_articles(spark, f"{base}/enriched.parquet")
+    lake.read_enriched(spark, f"{base}/enriched.parquet").createOrReplaceTempView("articles")
     stored = spark.table("articles")
     tables = {
         "source_word_stats": gd.source_word_stats(stored),

@@ -46,6 +46,7 @@ def scan_articles(spark, tables_dir):
     base = run_dir(spark, "articles")
     lake.write_enriched(e, f"{base}/enriched.parquet")
     lake.read_articles(spark, f"{base}/enriched.parquet")
+    spark.table("articles").withColumn("source", F.col(lake.SOURCE_TEXT)).createOrReplaceTempView("articles")
     return spark.sql("SELECT seq, article_id, source, word_count FROM articles")
 
 

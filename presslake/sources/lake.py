@@ -114,12 +114,27 @@ def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("encoding", "UTF-8").option("ignoreNullFields", "false").json(path)
 
 
+SOURCE_TEXT = "source_text"
+
+
 def write_enriched(df: DataFrame, path: str) -> None:
-    """Overwrite enriched Parquet partitioned by publication year, month and source."""
-    keyed = df.hint("rebalance", "pub_year", "pub_month", "source")
+    """Overwrite enriched Parquet partitioned by publication year, month and source.
+
+    Folder names cannot tell an empty source from a missing one, so the exact source text is
+    also kept as a data column; :func:`read_enriched` restores it.
+    """
+    keyed = df.withColumn(SOURCE_TEXT, F.col("source")).hint("rebalance", "pub_year", "pub_month", "source")
     keyed.write.mode("overwrite").partitionBy("pub_year", "pub_month", "source").parquet(path)
 
 
+def read_enriched(spark: SparkSession, path: str) -> DataFrame:
+    """Enriched rows read back from :func:`write_enriched`, each with its exact source value."""
+    df = spark.read.parquet(path)
+    if SOURCE_TEXT in df.columns:
+        df = df.withColumn("source", F.col(SOURCE_TEXT)).drop(SOURCE_TEXT)
+    return df
+
+
 def read_articles(spark: SparkSession, path: str, view: str = "articles", schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet dataset (path ending .parquet) or JSON otherwise, and expose it as a view."""
     if path.rstrip("/").endswith(".parquet"):

@@ -8,14 +8,20 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder every executor can reach, as the cluster names it in ``spark.checkpoint.dir``."""
+    """The folder every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
+
+    Without that setting, the session's checkpoint folder is used, and failing that a scratch
+    folder inside the session's warehouse folder (``spark.sql.warehouse.dir``), which clusters
+    point at shared storage.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        folder = f"{warehouse.rstrip('/')}/_presslake_scratch"
     return folder.rstrip("/")
 
 

@@ -123,9 +123,9 @@ def enrich_articles(spark, tables_dir):
     from presslake.session import run_dir
     from presslake.sources import lake
 
-    path = run_dir(spark, "enriched_articles")
-    lake.write_enriched(enriched(spark, tables_dir), path)
-    return lake.read_enriched(spark, path).select(
+    rows = enriched(spark, tables_dir, stored=True)
+    lake.write_enriched(rows, run_dir(spark, "enriched_articles"))
+    return rows.select(
         "seq",
         "article_id",
         "source",

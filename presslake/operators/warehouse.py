@@ -404,7 +404,7 @@ def batch_order(enriched: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     batches = enriched.groupBy(batch_col).agg(F.min("seq").alias("_first"))
     rank = F.row_number().over(Window.orderBy(F.col(batch_col).isNull(), "_first"))
     ranked = batches.select(batch_col, rank.alias("batch_rank"))
-    joined = enriched.join(F.broadcast(ranked), enriched[batch_col].eqNullSafe(ranked[batch_col]), "left")
+    joined = enriched.join(ranked, enriched[batch_col].eqNullSafe(ranked[batch_col]), "left")
     return joined.drop(ranked[batch_col]).withColumn("load_order", F.struct("batch_rank", "seq"))
 
 

@@ -12,5 +12,18 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql() -> dict[str, str]:
-    """Job name to the SQL text that states its result."""
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Job name to the SQL text that states its result.
+
+    A statement whose first line reads ``-- over: <name>`` is given the shared statement
+    ``sql/shared/<name>.sql`` as a named subquery in front of it.
+    """
+    out = {}
+    for path in sorted(SQL_DIR.glob("*.sql")):
+        text = path.read_text(encoding="utf-8")
+        first = text.splitlines()[0] if text else ""
+        if first.startswith("-- over:"):
+            name = first.split(":", 1)[1].strip()
+            shared = (SQL_DIR / "shared" / f"{name}.sql").read_text(encoding="utf-8")
+            text = f"WITH {name} AS (\n{shared}\n)\n{text}"
+        out[path.stem] = text
+    return out

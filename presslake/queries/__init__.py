@@ -14,16 +14,16 @@ SQL_DIR = Path(__file__).with_name("sql")
 def reference_sql() -> dict[str, str]:
     """Job name to the SQL text that states its result.
 
-    A statement whose first line reads ``-- over: <name>`` is given the shared statement
-    ``sql/shared/<name>.sql`` as a named subquery in front of it.
+    A statement whose first line reads ``-- over: <name>, <name>...`` is given the shared
+    statements ``sql/shared/<name>.sql`` as named subqueries in front of it, in that order.
     """
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):
         text = path.read_text(encoding="utf-8")
         first = text.splitlines()[0] if text else ""
         if first.startswith("-- over:"):
-            name = first.split(":", 1)[1].strip()
-            shared = (SQL_DIR / "shared" / f"{name}.sql").read_text(encoding="utf-8")
-            text = f"WITH {name} AS (\n{shared}\n)\n{text}"
+            names = [n.strip() for n in first.split(":", 1)[1].split(",")]
+            parts = [f"{n} AS (\n{(SQL_DIR / 'shared' / f'{n}.sql').read_text(encoding='utf-8')}\n)" for n in names]
+            text = "WITH " + ",\n".join(parts) + "\n" + text
         out[path.stem] = text
     return out

@@ -8,7 +8,6 @@ from presslake.operators import enrich as en
 from presslake.operators import extract as ex
 from presslake.operators import gold as gd
 from presslake.operators import governance as gv
-from presslake.operators import quality as qa
 from presslake.operators import silver as sv
 from presslake.operators import warehouse as wh
 from presslake.plans import pipeline as pl

@@ -134,8 +134,10 @@ def warehouse_sql(spark, tables_dir, text: str | None = None):
 # --- dashboard -----------------------------------------------------------------------------
 
 
-def snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wh.snapshot_rows(gd.gold_tables(silver(spark, tables_dir, stored=True), DEFAULT_AS_OF))
+def snapshot_history(spark: SparkSession, tables_dir: str, stored: bool = False) -> DataFrame:
+    """Gold rows of one run as snapshot history. A panel filters one table out of the union, and the
+    optimiser drops the other tables' branches, so only that table is computed."""
+    return wh.snapshot_rows(gd.gold_tables(silver(spark, tables_dir, stored=stored), DEFAULT_AS_OF))
 
 
 def serve_top_sources(spark, tables_dir):
@@ -155,7 +157,7 @@ def serve_top_keywords(spark, tables_dir):
 
 
 def serve_kpis(spark, tables_dir):
-    return sv.kpis(snapshot_history(spark, tables_dir))
+    return sv.kpis(snapshot_history(spark, tables_dir, stored=True))
 
 
 def dashboard_refresh(spark, tables_dir):

@@ -223,3 +223,17 @@ def model_language_detect(spark, tables_dir):
     train_rows, _ = lm.split(lm.labelled(s))
     model = lm.train(train_rows)
     return lm.predict(model, s).select("seq", "predicted")
+
+
+def article_language_mix(spark, tables_dir):
+    """Per outlet: articles, those whose declared language disagrees with the detected one, and their share.
+
+    An outlet with a high share mislabels its feed; the declared code is compared lower-cased and
+    trimmed, and articles without a declared code are not counted as disagreeing.
+    """
+    r = raw(spark, tables_dir).withColumn("declared", F.col("language"))
+    s = sv.silver_dedup(sv.silver_transform(r, DEFAULT_AS_OF, keep=["declared"]))
+    declared = F.lower(tx.ws_trim(F.col("declared")))
+    differs = tx.non_empty(declared) & (declared != F.col("language"))
+    counts = s.groupBy("source").agg(F.count("*").alias("articles"), F.count_if(differs).alias("mismatched"))
+    return counts.withColumn("mismatch_share", gd.share(F.col("mismatched"), F.col("articles"), 2))

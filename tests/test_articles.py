@@ -210,3 +210,16 @@ def test_gold_tables_share_one_pass(spark, data):
     }
     for table, fn in direct.items():
         assert sorted(map(tuple, t[table].collect())) == sorted(map(tuple, fn(spark, tables(name)).collect())), table
+
+
+def test_article_language_mix(spark, data):
+    name, rows, _ = data
+    by_seq = {r["seq"]: r for r in rows}
+    silver = B.dedup(B.silver_rows(rows))
+    want = {}
+    for r in silver:
+        declared = (by_seq[r["seq"]]["language"] or "").strip().lower()
+        a, m = want.get(r["source"], (0, 0))
+        want[r["source"]] = (a + 1, m + (1 if declared and declared != r["language"] else 0))
+    got = {r["source"]: (r["articles"], r["mismatched"], r["mismatch_share"]) for r in as_dicts(Q.article_language_mix(spark, tables(name)))}
+    assert got == {s: (a, m, B.half_up(m * 100, a, 2)) for s, (a, m) in want.items()}

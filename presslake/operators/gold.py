@@ -242,3 +242,22 @@ def gold_tables(silver: DataFrame, as_of) -> dict[str, DataFrame]:
         "top_keywords": top_keywords(silver, as_of),
         "news_trends": news_trends(silver, as_of),
     }
+
+
+def keyword_trends_daily(enriched: DataFrame, top: int = 5, per_article: int = 20, days: int = 7) -> DataFrame:
+    """Per publication day, the keywords whose article count rose most over the previous week.
+
+    A keyword's count on a day is the number of that day's articles holding it in their own top
+    list; its baseline is the mean daily count over the ``days`` calendar days before (missing
+    days count zero). Windows run over (keyword, day) aggregates, one row per day a keyword was
+    seen, never over articles, and the per-day ranking is limited before its shuffle.
+    """
+    dated = enriched.filter(F.col("published_at_ts").isNotNull()).withColumn("day", F.to_date("published_at_ts"))
+    tops = article_top_keywords(dated, per_article).join(dated.select("seq", "day"), "seq")
+    daily = tops.groupBy("day", "keyword").agg(F.count("*").alias("articles"))
+    ordinal = F.datediff(F.col("day"), F.lit("1970-01-01"))
+    week = Window.partitionBy("keyword").orderBy(ordinal).rangeBetween(-days, -1)
+    trend = daily.withColumn("baseline", F.coalesce(F.sum("articles").over(week), F.lit(0)) / F.lit(days))
+    trend = trend.withColumn("rise", F.col("articles") - F.col("baseline"))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.col("rise").desc(), F.col("keyword")))
+    return trend.withColumn("rank", rank).filter(F.col("rank") <= top)

@@ -237,3 +237,10 @@ def article_language_mix(spark, tables_dir):
     differs = tx.non_empty(declared) & (declared != F.col("language"))
     counts = s.groupBy("source").agg(F.count("*").alias("articles"), F.count_if(differs).alias("mismatched"))
     return counts.withColumn("mismatch_share", gd.share(F.col("mismatched"), F.col("articles"), 2))
+
+
+def keyword_trends_daily(spark, tables_dir):
+    """Per publication day, the five keywords whose article count rose most over the previous week."""
+    return gd.keyword_trends_daily(enriched(spark, tables_dir, stored=True)).select(
+        "day", "keyword", "articles", "baseline", "rise", "rank"
+    )

@@ -223,3 +223,26 @@ def test_article_language_mix(spark, data):
         want[r["source"]] = (a + 1, m + (1 if declared and declared != r["language"] else 0))
     got = {r["source"]: (r["articles"], r["mismatched"], r["mismatch_share"]) for r in as_dicts(Q.article_language_mix(spark, tables(name)))}
     assert got == {s: (a, m, B.half_up(m * 100, a, 2)) for s, (a, m) in want.items()}
+
+
+def test_keyword_trends_daily(spark, data):
+    import datetime as dt
+    from collections import defaultdict
+
+    name, _, silver = data
+    per_day = defaultdict(Counter)
+    for r in silver:
+        ts = B.iso_ts(r["published_at"])
+        if ts is None:
+            continue
+        per_day[ts.date()].update(set(B.top_n(B.tokens(r["title"] + " " + r["content"], r["language"]), 20)))
+    want = {}
+    for day, counts in per_day.items():
+        scored = []
+        for kw, n in counts.items():
+            base = sum(per_day.get(day - dt.timedelta(days=k), Counter())[kw] for k in range(1, 8)) / 7
+            scored.append((-(n - base), kw, n, base))
+        for rank, (neg, kw, n, base) in enumerate(sorted(scored)[:5], 1):
+            want[(day, rank)] = (kw, n)
+    got = {(r["day"], r["rank"]): (r["keyword"], r["articles"]) for r in as_dicts(Q.keyword_trends_daily(spark, tables(name)))}
+    assert got == want

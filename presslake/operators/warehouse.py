@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -249,10 +250,12 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{table}"
 
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(table) + "/_SUCCESS"))
+        """Whether the table has been written (a readable Parquet folder)."""
+        try:
+            self.spark.read.parquet(self.path(table))
+        except AnalysisException:
+            return False
+        return True
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         if not self.exists(table):

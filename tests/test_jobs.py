@@ -93,3 +93,10 @@ def test_language_model_held_out_accuracy(spark):
         if n >= 50:
             ok = sum(1 for x in scored if x["label_code"] == lang and x["predicted"] == lang)
             assert ok / n >= 0.90, lang
+
+
+def test_hourly_run_counts(spark):
+    out = as_dicts(J.hourly_scheduled_run(spark, tables("sf0.001")))[0]
+    assert out["extracted"] == out["published"] > 0
+    assert 0 <= out["loaded"] <= out["silver"] <= out["extracted"]
+    assert out["warn"] == (out["quality_score"] < 70)

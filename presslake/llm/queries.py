@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.llm import byte_pairs, language, main_text, shingle_join, token_files, top_k, toxicity
+from presslake.llm import byte_pairs, decontamination, language, main_text, shingle_join, token_files, top_k, toxicity
 from presslake.session import read_table
 
 
@@ -65,3 +65,8 @@ def byte_pair_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by at least 90 % common three-word shingles."""
     return shingle_join.similar_documents(read_table(spark, tables_dir, "documents"), share=90, words=3)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, exactly or reworded."""
+    return decontamination.find_benchmark(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,18 +12,16 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
 
-    Without that setting, the session's checkpoint folder is used, and failing that a scratch
-    folder inside the session's warehouse folder (``spark.sql.warehouse.dir``), which clusters
-    point at shared storage.
+    A session without that setting may still have a checkpoint folder of its own. With neither, a
+    local session gets a new temporary folder; a cluster must name one, because its executors do
+    not share local disks.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        folder = f"{warehouse.rstrip('/')}/_presslake_scratch"
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="presslake-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -35,27 +35,10 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def spread(df):
-    """Give text-heavy work at least one partition per core.
-
-    A table stored as a single row group scans as one task; regex-heavy cleaning would then run
-    on one core. Large tables already scan as many partitions and are left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-# Tables whose rows carry long texts (article bodies, pages, event values).
-TEXT_TABLES = {"raw_articles", "web_pages", "article_stream"}
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one stored Parquet table ``name`` from ``tables_dir``."""
     use_utc(spark)
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in TEXT_TABLES else df
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def materialize(df, job: str):

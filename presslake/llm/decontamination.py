@@ -22,7 +22,8 @@ from presslake.session import materialize
 
 PASSAGE, STEP = 128, 64  # words; an item of up to STEP words lies whole in some passage
 RANK = 256
-COMMON = 0.01  # words in more passages than this share say too little to retrieve by
+COMMON = 0.002  # words in more passages than this share say too little to retrieve by
+KEPT = 5  # rarest words of an item that count however common they are
 
 
 def _passages(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,7 +163,11 @@ def _find_block(documents: DataFrame, items: pd.DataFrame, min_cosine: float, mi
     counts = counts.set_index("word")["n"].reindex(np.arange(-1, len(vocabulary.hashes)), fill_value=0).to_numpy()
     total, held = max(int(counts[0]), 1), counts[1:]
     weight = np.where(held <= max(COMMON * total, 1), np.log(1 + total / np.maximum(held, 1)), 0.0)
-    fewest = min(3, max(len(np.unique(w)) for w in item_words))
+    known = [vocabulary.find(w)[1] for w in item_words]
+    for words in map(np.unique, known):
+        rarest = words[np.argsort(held[words], kind="stable")[:KEPT]]
+        weight[rarest] = np.log(1 + total / np.maximum(held[rarest], 1))
+    fewest = min([3, *(len(np.unique(words)) for words in known if len(words))])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,7 +187,6 @@ def _find_block(documents: DataFrame, items: pd.DataFrame, min_cosine: float, mi
 
     passages = materialize(texts.mapInArrow(gather, "doc_id long, numbers array<int>, words binary"), "passages")
     space = _latent_space(passages, weight, RANK)
-    known = [vocabulary.find(w)[1] for w in item_words]
     targets = _project(_tf_idf([n[weight[n] > 0] for n in known], weight), len(known), space)
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
     short = [w.astype(np.uint32) for w in item_words]

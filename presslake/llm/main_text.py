@@ -28,6 +28,7 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 # Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "template", "svg", "math", "object", "xmp"}
+HIDDEN = {"script", "style", "noscript", "template"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -114,7 +115,7 @@ def main_text(page: str | None) -> str:
         tag = (match[2] or match[5] or "").lower()
         if not tag:
             continue
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in HIDDEN:
             pieces.append(" ")
         if match[1] or match[4]:
             open_tags = [elements[i].tag for i in stack]

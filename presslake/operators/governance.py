@@ -48,24 +48,27 @@ LINEAGE_EVENT = T.StructType(
     ]
 )
 
-# The registered datasets: id, display name, layer, owner and tags.
+# The registered datasets: id, name, layer, what they hold and tags.
 CATALOG = [
-    ("bronze_articles", "Articles Bruts (Bronze)", "bronze", "iadata-pipeline", "bronze,raw,scraping"),
-    ("silver_articles", "Articles Nettoyés (Silver)", "silver", "iadata-pipeline", "silver,cleaned,normalized"),
-    ("gold_articles_per_source", "Articles par Source (Gold)", "gold", "iadata-analytics", "gold,aggregation,source"),
-    ("gold_top_keywords", "Top Mots-Clés (Gold)", "gold", "iadata-analytics", "gold,nlp,keywords,trends"),
-    ("gold_news_trends", "Tendances Actualité (Gold)", "gold", "iadata-analytics", "gold,trends,news"),
+    ("bronze_articles", "Landed articles", "bronze", "Every scraped article row as it arrived, repeats included", "articles,landing"),
+    ("silver_articles", "Clean articles", "silver", "One valid row an article, with clean text, date and language", "articles,clean"),
+    ("gold_articles_per_source", "Outlet volumes", "gold", "Number of articles of each outlet", "counts,outlets"),
+    ("gold_top_keywords", "Leading keywords", "gold", "Words that lead the keyword lists of most articles", "counts,words"),
+    ("gold_news_trends", "Leading categories", "gold", "Largest categories with sample titles and outlets", "counts,categories"),
 ]
+CATALOG_OWNER = "press-data"
 
 CATALOG_ENTRY = T.StructType(
     [
         T.StructField("dataset_id", T.StringType()),
         T.StructField("name", T.StringType()),
         T.StructField("layer", T.StringType()),
+        T.StructField("description", T.StringType()),
         T.StructField("owner", T.StringType()),
         T.StructField("tags", T.StringType()),
         T.StructField("schema_json", T.StringType()),
         T.StructField("record_count", T.LongType()),
+        T.StructField("created_at", T.TimestampType()),
         T.StructField("updated_at", T.TimestampType()),
     ]
 )
@@ -193,19 +196,20 @@ def _schema_of(dataset_id: str) -> str:
         ),
     }
     if dataset_id == "bronze_articles":
-        return BRONZE_ROW.json()
-    if dataset_id == "silver_articles":
-        return SILVER.json()
-    return T._parse_datatype_string(gold[dataset_id]).json()
-
-
-def catalog_seed(spark: SparkSession, as_of) -> DataFrame:
-    """The registered datasets with their schemas and an empty count, stamped at ``as_of``."""
-    rows = [(i, n, layer, o, t, _schema_of(i), None) for i, n, layer, o, t in CATALOG]
-    df = spark.createDataFrame(
-        rows, "dataset_id string, name string, layer string, owner string, tags string, schema_json string, record_count long"
-    )
-    return df.withColumn("updated_at", as_of_col(as_of))
+        schema = BRONZE_ROW
+    elif dataset_id == "silver_articles":
+        schema = SILVER
+    else:
+        schema = T.StructType.fromDDL(gold[dataset_id])
+    return json.dumps({field.name: field.dataType.simpleString() for field in schema})
+
+
+def catalog_seed(spark: SparkSession, as_of, owner: str = CATALOG_OWNER) -> DataFrame:
+    """The registered datasets with their schemas and no count yet, stamped at ``as_of``."""
+    rows = [(i, name, layer, text, owner, tags, _schema_of(i), None) for i, name, layer, text, tags in CATALOG]
+    names = ["dataset_id", "name", "layer", "description", "owner", "tags", "schema_json"]
+    df = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names) + ", record_count long")
+    return df.withColumns({"created_at": as_of_col(as_of), "updated_at": as_of_col(as_of)})
 
 
 def register(catalog: DataFrame, entries: DataFrame) -> DataFrame:

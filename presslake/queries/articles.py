@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from presslake.functions import dates as dts
 from presslake.functions import text as tx
@@ -244,3 +245,27 @@ def keyword_trends_daily(spark, tables_dir):
     return gd.keyword_trends_daily(enriched(spark, tables_dir, stored=True)).select(
         "day", "keyword", "articles", "baseline", "rise", "rank"
     )
+
+
+def article_revisions(spark, tables_dir):
+    """Every version of each article's title and text across re-scrapes, and what changed."""
+    rows = silver_transform(spark, tables_dir).where("article_id is not null")
+    # Digests stand for the bodies, so that no text is sorted or shuffled.
+    rows = rows.select("article_id", "seq", "scraped_at", F.xxhash64("title").alias("t"), F.sha2("content", 256).alias("c"))
+    order = Window.partitionBy("article_id").orderBy("seq")
+    first = F.row_number().over(order) == 1
+    rows = rows.withColumns({
+        "title_changed": ~first & (F.lag("t").over(order) != F.col("t")),
+        "content_changed": ~first & (F.lag("c").over(order) != F.col("c")),
+        "opens": first,
+    })
+    opens = (F.col("opens") | F.col("title_changed") | F.col("content_changed")).cast("int")
+    rows = rows.withColumn("version", F.sum(opens).over(order).cast("int"))
+    return rows.groupBy("article_id", "version").agg(
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.count("*").alias("deliveries"),
+        F.max("title_changed").alias("title_changed"),
+        F.max("content_changed").alias("content_changed"),
+        F.min_by("scraped_at", "seq").alias("first_scraped_at"),
+    )

@@ -46,6 +46,18 @@ def quality_trend_daily(spark, tables_dir):
 
 def catalog_counts(spark, tables_dir):
     """Catalog entries after a run over the raw batch: counts of bronze, silver and gold outputs."""
+    return counted_catalog(spark, tables_dir).select("dataset_id", "record_count", "updated_at")
+
+
+def data_catalog(spark, tables_dir):
+    """Every registered dataset with its texts, schema and row count, by layer and name."""
+    catalog = counted_catalog(spark, tables_dir)
+    again = gv.register(catalog, gv.catalog_seed(spark, DEFAULT_AS_OF))  # adds nothing that is registered
+    columns = ["dataset_id", "layer", "name", "description", "schema_json", "owner", "tags", "record_count", "created_at", "updated_at"]
+    return gv.list_datasets(again).select(columns)
+
+
+def counted_catalog(spark, tables_dir):
     r = raw(spark, tables_dir)
     s = silver(spark, tables_dir, stored=True)
     gold = gd.gold_tables(s, DEFAULT_AS_OF)
@@ -61,4 +73,4 @@ def catalog_counts(spark, tables_dir):
         union = union.unionByName(p)
     counts = union.groupBy("dataset_id").agg(F.count("*").alias("record_count"))
     catalog = gv.catalog_seed(spark, DEFAULT_AS_OF)
-    return gv.refresh_counts(catalog, counts, DEFAULT_AS_OF).select("dataset_id", "record_count", "updated_at")
+    return gv.refresh_counts(catalog, counts, DEFAULT_AS_OF)

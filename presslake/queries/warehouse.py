@@ -165,3 +165,10 @@ def dashboard_refresh(spark, tables_dir):
     w = wh.Warehouse(spark, run_dir(spark, "dashboard_refresh"))
     wh.append_snapshots(w, gd.gold_tables(silver(spark, tables_dir, stored=True), DEFAULT_AS_OF))
     return sv.refresh(spark, w.read("gold_snapshots", wh.SNAPSHOT_SCHEMA))
+
+
+def dim_language(spark, tables_dir):
+    """The six languages under the ids that facts use, and whether any stored fact has them."""
+    used = read_table(spark, tables_dir, "wh_facts").select("language_id").distinct().withColumn("in_use", F.lit(True))
+    languages = wh.language_dim(spark).join(used, "language_id", "left")
+    return languages.select("language_id", "language_code", "language_name", F.coalesce("in_use", F.lit(False)).alias("in_use"))

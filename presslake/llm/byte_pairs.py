@@ -27,7 +27,7 @@ PIECES = (
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
     rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
-KNOWN_PIECES = 1 << 19
+KNOWN_PIECES = 1 << 18
 NO_MERGE = 1 << 30
 
 

@@ -168,8 +168,8 @@ def train(texts: list[str | None], toxic: list[int], rounds: int = 8, seed: int
     """Learn from labelled texts.
 
     Evidence for a text's training windows comes from the other half of the texts, so the network
-    learns how far evidence holds for texts it has not seen. From the second round on, a toxic text
-    teaches by its highest-scoring window only, because most of its windows hold nothing toxic.
+    learns how far evidence holds for texts it has not seen. A toxic text teaches by its highest-scoring
+    window only, because most of its windows hold nothing toxic.
     """
     labels = np.asarray(toxic, np.int64)
     half = np.arange(len(labels)) % 2
@@ -200,13 +200,15 @@ def train(texts: list[str | None], toxic: list[int], rounds: int = 8, seed: int
     clean = np.flatnonzero(labels[owner] == 0)
     for turn in range(rounds):
         positive = np.flatnonzero(labels[owner] == 1)
-        logit = np.concatenate([model.forward(x[:, i : i + 4096], real[:, i : i + 4096])[0] for i in range(0, len(owner), 4096)])
         if turn:
-            order = positive[np.lexsort((-logit[positive], owner[positive]))]
-            positive = order[np.r_[True, np.diff(owner[order]) > 0]] if len(order) else order
+            logit = np.concatenate([model.forward(x[:, i : i + 4096], real[:, i : i + 4096])[0] for i in range(0, len(owner), 4096)])
+        else:
+            logit = x[:, :, 0].max(axis=0)  # nothing is learned yet: the windows with the strongest evidence
+        order = positive[np.lexsort((-logit[positive], owner[positive]))]
+        positive = order[np.r_[True, np.diff(owner[order]) > 0]] if len(order) else order
         hard = clean[np.argsort(-logit[clean])[: 4 * len(positive) + 64]]
         chosen = np.concatenate([positive, hard, rng.choice(clean, min(len(clean), 4 * len(positive) + 64), replace=False)])
-        for _ in range(3):
+        for _ in range(2):
             rng.shuffle(chosen)
             for i in range(0, len(chosen), 256):
                 part = chosen[i : i + 256]

@@ -28,7 +28,9 @@ PIECES = (
     rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 KNOWN_PIECES = 1 << 18
-NO_MERGE = 1 << 30
+NO_MERGE = 1 << 16  # above all ranks
+EMPTY = 1 << 40  # a slot without a pair
+TOKEN, EDGE = 1 << 42, 1 << 20  # see _fold; no table has a place EDGE
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,33 +42,37 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
-# A pair's key times FACTOR modulo PRIME is unique to it; its low 16 bits name a bucket, the rest a place.
-FACTOR, PRIME = 1_640_531_527, 4_294_967_291
-
-
 def merge_tables(ranks: dict[bytes, int]) -> dict[str, np.ndarray]:
-    """The rank map as arrays: tokens a, b have the key 65536 a + b and merge to ``merged`` at their slot.
+    """The rank map as arrays: tokens a, b that merge have the slot ``shift[a] + b``, which holds 65536 a + their rank.
 
-    The slot is the key's place plus the shift of its bucket, chosen so that no two keys share one.
+    Each left token's partners are laid into the gaps that earlier ones left, so that no two pairs share a slot.
     """
-    keys, merged_to, buckets = [], [], defaultdict(list)
+    partners = defaultdict(list)
     for token, rank in ranks.items():
         for cut in range(1, len(token)):
             a, b = ranks.get(token[:cut]), ranks.get(token[cut:])
             if a is not None and b is not None:
-                buckets[(65536 * a + b) * FACTOR % PRIME % 65536].append(len(keys))
-                keys.append(65536 * a + b)
-                merged_to.append(rank)
-    key, rank = np.array(keys), np.array(merged_to)
-    place = key * FACTOR % PRIME >> 16
-    shift = np.arange(65536, dtype=np.int32) * 3  # where the search for a free shift begins
-    held, merged = np.full(1 << 19, -1), np.full(1 << 19, NO_MERGE, np.int32)
-    for bucket, members in sorted(buckets.items(), key=lambda x: (-len(x[1]), x[0])):
-        while (held[place[members] + shift[bucket]] >= 0).any():
-            shift[bucket] += 1
-        slots = place[members] + shift[bucket]
-        held[slots], merged[slots] = key[members], rank[members]
-    return {"shift": shift, "held": held, "merged": merged}
+                partners[a].append((b, rank))
+    size = max(ranks.values()) + 1
+    shift, merged, free = np.zeros(size, np.int32), np.full(8 * size, EMPTY), np.ones(8 * size, bool)
+    start = 0
+    for a, members in sorted(partners.items(), key=lambda x: (-len(x[1]), x[0])):
+        right, rank = np.array(members).T
+        shift[a] = start = _first_gap(free, right, start if len(members) < 8 else 0)
+        free[start + right], merged[start + right] = False, 65536 * a + rank
+    return {"shift": shift, "merged": merged}
+
+
+def _first_gap(free: np.ndarray, places: np.ndarray, start: int) -> int:
+    """The first shift from ``start`` on, then from 0, at which all places are free."""
+    last = len(free) - int(places.max())
+    for low in [*range(start, last, 4096), *range(0, start, 4096)]:
+        fits = np.ones(min(4096, last - low), bool)
+        for place in places:
+            fits &= free[low + place : low + place + len(fits)]
+        if fits.any():
+            return low + int(fits.argmax())
+    raise ValueError("too many merges for the table")
 
 
 def _get(array: Column, index: Column) -> Column:
@@ -74,47 +80,38 @@ def _get(array: Column, index: Column) -> Column:
 
 
 def _fold(piece: Column, t: Column) -> Column:
-    """Token ids of one piece, as text, by merging its bytes pair by pair."""
-
-    def merge(a: Column, b: Column) -> Column:
-        key = a.cast("long") * 65536 + b
+    """Token ids of one piece, as text, by merging its bytes pair by pair.
 
-        def look(mixed: Column) -> Column:
-            at = F.shiftright(mixed, 16).cast("int") + _get(t["shift"], (mixed % 65536).cast("int"))
-            return F.transform(F.array(at), lambda i: F.when(_get(t["held"], i) == key, _get(t["merged"], i)).otherwise(NO_MERGE))
+    The fold's state is one array: an edge, the tokens with the rank of each neighbouring pair between them, and an edge.
+    Tokens are raised by TOKEN, so the least element is the rank to merge next, if any is left.
+    """
 
-        return _get(_get(F.transform(F.array(key * FACTOR % PRIME), look), F.lit(0)), F.lit(0))
+    def merge(a: Column, b: Column) -> Column:  # the pair's rank, or null or more than any rank
+        return _get(t["merged"], _get(t["shift"], a) + b).bitwiseXOR(F.shiftleft(a, 16))
 
     def step(state: Column, _: Column) -> Column:
-        ids, next_ = state["ids"], state["next"]
-
-        def apply(rank: Column) -> Column:
-            def at(i: Column) -> Column:  # i: position, from 1, of the left token of the pair
-                before = F.when(i > 1, F.array(merge(_get(ids, i - 2), rank))).otherwise(F.array().cast("array<int>"))
-                after = F.when(i + 1 < F.size(ids), F.array(merge(rank, _get(ids, i + 1)))).otherwise(F.array().cast("array<int>"))
-                return F.struct(
-                    F.concat(F.slice(ids, 1, i - 1), F.array(rank), F.slice(ids, i + 2, F.size(ids))).alias("ids"),
-                    F.concat(F.slice(next_, 1, F.greatest(i - 2, F.lit(0))), before, after, F.slice(next_, i + 2, F.size(ids))).alias("next"),
-                )
-
-            return _get(F.transform(F.array(F.array_position(next_, rank).cast("int")), at), F.lit(0))
+        def at(i: Column) -> Column:  # i: position, from 1, of the least element
+            rank = _get(state, i - 1)
+            between = F.array(merge(_get(state, i - 4) - TOKEN, rank), rank + TOKEN, merge(rank, _get(state, i + 2) - TOKEN))
+            joined = F.concat(F.slice(state, F.lit(1), i - 3), between, F.slice(state, i + 3, F.size(state)))
+            return F.when(rank < NO_MERGE, joined).otherwise(state)
 
-        best = F.coalesce(F.array_min(next_), F.lit(NO_MERGE))
-        return F.when(best < NO_MERGE, _get(F.transform(F.array(best), apply), F.lit(0))).otherwise(state)
+        return _get(F.transform(F.array(F.array_position(state, F.array_min(state)).cast("int")), at), F.lit(0))
 
     def from_bytes(ids: Column) -> Column:
-        pairs = F.transform(F.slice(ids, 2, F.size(ids)), lambda b, i: merge(_get(ids, i), b))
-        first = F.struct(ids.alias("ids"), pairs.alias("next"))
-        return F.aggregate(F.slice(ids, 2, F.size(ids)), first, step, lambda state: state["ids"])
+        edge, none = F.lit(TOKEN + EDGE), F.lit(None).cast("long")
+        pairs = F.flatten(F.transform(ids, lambda b, i: F.array(merge(_get(ids, i - 1), b), b + TOKEN)))
+        return F.aggregate(F.slice(ids, 2, F.size(ids)), F.concat(F.array(edge), pairs, F.array(none, edge)), step)
 
     letters = F.split(F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1"), "")  # one character a byte
     ids = F.transform(letters, lambda c: _get(t["bytes"], F.ascii(c)))
     folded = _get(F.transform(F.array(ids), from_bytes), F.lit(0))
-    return F.array_join(F.transform(folded, lambda i: _get(t["signs"], i)), "")
+    tokens = F.filter(folded, lambda x: (x >= TOKEN) & (x < TOKEN + EDGE))
+    return F.array_join(F.transform(tokens, lambda x: _get(t["signs"], x - TOKEN)), "")
 
 
 def _one_row(values) -> pa.Array:
-    return pa.ListArray.from_arrays([0, len(values)], pa.array(values))
+    return pa.ListArray.from_arrays([0, len(values)], values if isinstance(values, pa.Array) else pa.array(values))
 
 
 class BytePairs:
@@ -144,10 +141,11 @@ class BytePairs:
         best = counted.agg(F.max_by("piece", F.struct("count", "piece")).alias("piece"))
         best = materialize(best, "frequent_pieces").withColumn("t", self._shared(self.tables))
         best = best.select("slot", "piece", F.get(F.transform(F.array("t"), lambda t: _fold(F.col("piece"), t)), F.lit(0)).alias("ids"))
-        pieces_of, ids_of = [""] * count, [""] * count
-        for at, piece, ids in best.toPandas().itertuples(index=False):  # at most one a slot
-            pieces_of[at], ids_of[at] = piece, ids
-        return {"pieces": pieces_of, "known": ids_of}
+        found = best.toArrow()  # at most one a slot
+        rows = np.full(count, -1)
+        rows[found["slot"].to_numpy()] = np.arange(len(found))
+        rows = pa.array(rows, mask=rows < 0)
+        return {"pieces": found["piece"].combine_chunks().take(rows), "known": found["ids"].combine_chunks().take(rows)}
 
     def encode(self, documents: DataFrame, known: dict) -> DataFrame:
         """``documents`` with ``ids``, the token ids of each whole text as one character each; none for a null text."""

@@ -1,14 +1,13 @@
-"""Find benchmark items in documents, also when reworded, by latent semantic retrieval.
+"""Find benchmark items in documents, also when reworded.
 
-Documents are read as overlapping passages. A passage is weighted by TF-IDF over the words of the
-benchmark that few passages hold; document frequencies come from all passages. A randomised singular value
-decomposition, computed where the passages lie, gives the latent space in which passages and items are
-compared by cosine. Candidates are then checked word by word: a long common subsequence with the item,
-and with its last part, which holds the answer.
+Documents are read as overlapping passages. An item counts as found when enough of its words, and of its
+last part, which holds the answer, stand in one passage in the same order. Such a passage must hold some of
+the item's rarest words, however the others were replaced: that bound picks the passages to check and loses none.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,21 +17,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.llm.words import word_blocks
-from presslake.session import materialize
 
-PASSAGE, STEP = 128, 64  # words; an item of up to STEP words lies whole in some passage
-RANK = 256
-COMMON = 0.002  # words in more passages than this share say too little to retrieve by
-KEPT = 5  # rarest words of an item that count however common they are
+STEP = 64  # words between passages; an item of up to so many words lies whole in some passage
+SPARE = 4  # rare words of an item that a passage must hold to be checked, if the item has so many
 
 
-def _passages(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, end and text of all passages."""
+def _passages(offsets: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and text of all passages of ``2 * step`` words."""
     words = np.diff(offsets)
-    counts = np.where(words > 0, 1 + -(-np.maximum(words - PASSAGE, 0) // STEP), 0)
+    counts = np.where(words > 0, 1 + -(-np.maximum(words - 2 * step, 0) // step), 0)
     text = np.repeat(np.arange(len(words)), counts)
-    first = offsets[text] + STEP * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))
-    return first, np.minimum(first + PASSAGE, offsets[text + 1]), text
+    first = offsets[text] + step * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))
+    return first, np.minimum(first + 2 * step, offsets[text + 1]), text
+
+
+def _held(first: np.ndarray, end: np.ndarray, at: np.ndarray, word: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each passage with each of the words in it, once; ``size`` is the number of words there are."""
+    pairs = []
+    for side in (0, 1):  # a word lies in one or two passages, of even and of odd number
+        if len(first) > side:
+            own = np.searchsorted(first[side::2], at, "right") - 1
+            inside = (own >= 0) & (at < end[side::2][own])
+            pairs.append((2 * own[inside] + side) * size + word[inside])
+    return np.divmod(np.unique(np.concatenate([*pairs, np.zeros(0, np.int64)]).astype(np.int64)), size)
 
 
 class Vocabulary:
@@ -51,164 +58,141 @@ class Vocabulary:
         return at[right], number[right]
 
 
-def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence, with one bit per word of ``a``."""
+def word_places(words: np.ndarray) -> dict[int, int]:
+    """The places of each word, one bit for each."""
     places: dict[int, int] = {}
-    for i, word in enumerate(a.tolist()):
+    for i, word in enumerate(words.tolist()):
         places[word] = places.get(word, 0) | 1 << i
-    full = (1 << len(a)) - 1
+    return places
+
+
+def common_subsequence(places: dict[int, int], size: int, words: list[int]) -> int:
+    """Length of the longest common subsequence of ``words`` and the ``size`` words with these places."""
+    full = (1 << size) - 1
     state = full
-    for word in b.tolist():
+    for word in words:
         if hit := state & places.get(word, 0):
             state = (state + hit | state - hit) & full
-    return len(a) - state.bit_count()
-
-
-def _tf_idf(numbers: list[np.ndarray], weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of unit length as (row, word, value)."""
-    row = np.repeat(np.arange(len(numbers)), [len(n) for n in numbers])
-    pairs, counts = np.unique(row * len(weight) + np.concatenate([*numbers, np.zeros(0, np.int64)]).astype(np.int64), return_counts=True)
-    row, word = np.divmod(pairs, len(weight))
-    value = (1 + np.log(counts)) * weight[word]
-    norm = np.sqrt(np.bincount(row, value * value, len(numbers)))
-    return row, word, value / np.maximum(norm[row], 1e-9)
-
-
-def _project(rows: tuple[np.ndarray, np.ndarray, np.ndarray], count: int, space: np.ndarray) -> np.ndarray:
-    row, word, value = rows
-    out = np.zeros((count, space.shape[1]), np.float32)
-    if len(row):
-        starts = np.flatnonzero(np.r_[True, np.diff(row) > 0])
-        out[row[starts]] = np.add.reduceat(space[word] * value[:, None].astype(np.float32), starts, axis=0)
-    return out
-
-
-def _latent_space(passages: DataFrame, weight: np.ndarray, rank: int, turns: int = 2) -> np.ndarray:
-    """Orthonormal basis of the leading right singular vectors: (word, rank)."""
-    space = np.linalg.qr(np.random.default_rng(5).normal(size=(len(weight), min(rank, len(weight)))))[0].astype(np.float32)
-    session = passages.sparkSession
-    for _ in range(turns):
-        shared = session.sparkContext.broadcast(space)
-
-        def multiply(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(shared.value)
-            for batch in batches:
-                numbers = [np.asarray(x, np.int64) for x in batch.column(0).to_pylist()]
-                for i in range(0, len(numbers), 4096):
-                    part = numbers[i : i + 4096]
-                    row, word, value = rows = _tf_idf(part, weight)
-                    low = _project(rows, len(part), shared.value)
-                    order = np.argsort(word, kind="stable")
-                    if len(order):
-                        starts = np.flatnonzero(np.r_[True, np.diff(word[order]) > 0])
-                        total[word[order][starts]] += np.add.reduceat(low[row[order]] * value[order, None], starts, axis=0)
-            for start in range(0, len(total), 256):
-                yield pa.RecordBatch.from_pydict({"start": [start], "part": [total[start : start + 256].tobytes()]})
-
-        def add(parts: pd.DataFrame) -> pd.DataFrame:
-            total = sum(np.frombuffer(p, np.float32).astype(float) for p in parts["part"])
-            return pd.DataFrame({"start": [parts["start"].iloc[0]], "part": [total.astype(np.float32).tobytes()]})
-
-        sums = passages.select("numbers").mapInArrow(multiply, "start long, part binary").groupBy("start").applyInPandas(add, "start long, part binary")
-        rows = sorted(sums.collect())  # as many numbers as the space has
-        if not rows:
-            return space
-        space = np.linalg.qr(np.concatenate([np.frombuffer(r["part"], np.float32) for r in rows]).reshape(len(weight), -1))[0]
-    return space
-
-
-def find_benchmark(
-    documents: DataFrame, benchmark: DataFrame, min_cosine: float = 0.4, min_common: float = 0.6, block: int = 4096
-) -> DataFrame:
+    return size - state.bit_count()
+
+
+class _Items:
+    """Items that are searched in passages of one length."""
+
+    def __init__(self, step: int, ids: list[int], words: list[np.ndarray], held: np.ndarray, min_common: float):
+        self.step, self.ids, self.words = step, ids, words
+        self.places = [word_places(w) for w in words]
+        self.last = [max(len(w) // 3, 1) for w in words]
+        self.last_places = [word_places(w[-n:]) for w, n in zip(words, self.last)]
+        self.needed = np.zeros(len(words), np.int64)
+        item, word, times = [], [], []
+        for i, own in enumerate(words):
+            missing = len(own) - math.ceil(min_common * len(own) - 1e-9)  # so many words may be replaced
+            rare = own[np.argsort(held[own], kind="stable")[: missing + SPARE]]
+            self.needed[i] = max(len(rare) - missing, 0)
+            unique, counts = np.unique(rare, return_counts=True)
+            item.append(np.full(len(unique), i))
+            word.append(unique)
+            times.append(counts)
+        word = np.concatenate(word)
+        order = np.argsort(word, kind="stable")
+        self.item, self.times = np.concatenate(item)[order], np.concatenate(times)[order]
+        self.starts = np.searchsorted(word[order], np.arange(len(held) + 1))
+
+    def candidates(self, first: np.ndarray, end: np.ndarray, at: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All passages and items that can have enough words in common."""
+        rare = np.diff(self.starts)[word] > 0
+        passage, word = _held(first, end, at[rare], word[rare], len(self.starts))
+        counts = self.starts[word + 1] - self.starts[word]
+        entry = np.arange(counts.sum()) + np.repeat(self.starts[word] - np.cumsum(counts) + counts, counts)
+        pairs, number = np.unique(np.repeat(passage, counts) * len(self.ids) + self.item[entry], return_inverse=True)
+        total = np.bincount(number, self.times[entry], len(pairs))
+        return np.divmod(pairs[total >= self.needed[pairs % len(self.ids)]], len(self.ids))
+
+
+def _cosine(a: np.ndarray, b: np.ndarray, weight: np.ndarray) -> float:
+    """TF-IDF cosine of two lists of words."""
+    rows = []
+    for words in (a, b):
+        unique, counts = np.unique(words, return_counts=True)
+        value = (1 + np.log(counts)) * weight[unique]
+        rows.append((unique, value / np.linalg.norm(value)))
+    _, left, right = np.intersect1d(rows[0][0], rows[1][0], assume_unique=True, return_indices=True)
+    return float(rows[0][1][left] @ rows[1][1][right])
+
+
+def find_benchmark(documents: DataFrame, benchmark: DataFrame, min_common: float = 0.6, block: int = 4096) -> DataFrame:
     """Items found in documents: ``doc_id``, ``item_id``, ``cosine``, ``common`` and ``answer``.
 
     ``common`` is the share of an item's words that stand in the same order in one passage, ``answer`` that
-    share of its last third; both must reach ``min_common``. There is one row for each document and item, with
+    share of its last third; both must reach ``min_common``, which is above 0. ``cosine`` compares the benchmark's
+    words in the passage with the item by TF-IDF. There is one row for each document and item, with
     the best passage's figures. Items are taken ``block`` at a time against all documents. Null texts and items without words
     are found nowhere. Repeated rows count once.
     """
     size = benchmark.agg(F.count("*").alias("n")).first()["n"]
     blocks = max(-(-size // block), 1)
     number = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
-    found = [_find_block(documents, benchmark.where(number == i).toPandas(), min_cosine, min_common) for i in range(blocks)]
+    found = [_find_block(documents, benchmark.where(number == i).toPandas(), min_common) for i in range(blocks)]
     result = found[0]
     for more in found[1:]:
         result = result.union(more)
     return result
 
 
-def _find_block(documents: DataFrame, items: pd.DataFrame, min_cosine: float, min_common: float) -> DataFrame:
+def _find_block(documents: DataFrame, items: pd.DataFrame, min_common: float) -> DataFrame:
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, item_id long, cosine double, common double, answer double"
     item_words = [h for _, hashes, offsets in word_blocks(pa.array(items["text"], pa.string())) for h in np.split(hashes, offsets[1:-1])]
     if not any(map(len, item_words)):
         return documents.sparkSession.createDataFrame([], schema)
     vocabulary = Vocabulary(np.concatenate(item_words))
+    size = len(vocabulary.hashes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, total = np.zeros(len(vocabulary.hashes), np.int64), 0
+        held, total = np.zeros(size, np.int64), 0
         for batch in batches:
             for _, hashes, offsets in word_blocks(batch.column(0)):
-                first, end, _ = _passages(offsets)
-                at, word = vocabulary.find(hashes)
+                first, end, _ = _passages(offsets, STEP)
                 total += len(first)
-                for side in (0, 1):  # a word lies in one or two passages, of even and of odd number
-                    own = np.searchsorted(first[side::2], at, "right") - 1
-                    inside = (own >= 0) & (at < end[side::2][own]) if len(first) > side else np.zeros(len(at), bool)
-                    pairs = np.unique(own[inside] * len(held) + word[inside])
-                    held += np.bincount(pairs % len(held), minlength=len(held))
-        yield pa.RecordBatch.from_pydict({"word": np.r_[-1, np.arange(len(held))], "n": np.r_[total, held]})
+                held += np.bincount(_held(first, end, *vocabulary.find(hashes), size)[1], minlength=size)
+        yield pa.RecordBatch.from_pydict({"word": np.r_[-1, np.arange(size)], "n": np.r_[total, held]})
 
     counts = texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-    counts = counts.set_index("word")["n"].reindex(np.arange(-1, len(vocabulary.hashes)), fill_value=0).to_numpy()
-    total, held = max(int(counts[0]), 1), counts[1:]
-    weight = np.where(held <= max(COMMON * total, 1), np.log(1 + total / np.maximum(held, 1)), 0.0)
-    known = [vocabulary.find(w)[1] for w in item_words]
-    for words in map(np.unique, known):
-        rarest = words[np.argsort(held[words], kind="stable")[:KEPT]]
-        weight[rarest] = np.log(1 + total / np.maximum(held[rarest], 1))
-    fewest = min([3, *(len(np.unique(words)) for words in known if len(words))])
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = counts.set_index("word")["n"].reindex(np.arange(-1, size), fill_value=0).to_numpy()
+    held = counts[1:]
+    weight = np.log(1 + max(int(counts[0]), 1) / np.maximum(held, 1))
+    by_step: dict[int, tuple[list[int], list[np.ndarray]]] = {}
+    for item_id, hashes in zip(items["item_id"].tolist(), item_words):
+        if len(hashes):
+            ids, words = by_step.setdefault(STEP, ([], []))
+            ids.append(int(item_id))
+            words.append(np.searchsorted(vocabulary.hashes, hashes))
+    groups = [_Items(step, ids, words, held, min_common) for step, (ids, words) in by_step.items()]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            doc_ids = batch.column(0).to_numpy()
+            hits = []
             for row, hashes, offsets in word_blocks(batch.column(1)):
-                first, end, text = _passages(offsets)
                 at, word = vocabulary.find(hashes)
-                telling = weight[word] > 0
-                at, word = at[telling], word[telling]
-                low, high = np.searchsorted(at, first), np.searchsorted(at, end)
-                some = np.flatnonzero(high - low >= fewest)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": ids[row + text[some]],
-                    "numbers": pa.array([word[low[i] : high[i]].astype(np.int32) for i in some], pa.list_(pa.int32())),
-                    "words": pa.array([hashes[first[i] : end[i]].astype(np.uint32).tobytes() for i in some], pa.binary()),
-                })
-
-    passages = materialize(texts.mapInArrow(gather, "doc_id long, numbers array<int>, words binary"), "passages")
-    space = _latent_space(passages, weight, RANK)
-    targets = _project(_tf_idf([n[weight[n] > 0] for n in known], weight), len(known), space)
-    targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
-    short = [w.astype(np.uint32) for w in item_words]
-    item_ids = items["item_id"].to_numpy()
-
-    def retrieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers = [np.asarray(x, np.int64) for x in batch.column(1).to_pylist()]
-            low = _project(_tf_idf(numbers, weight), len(numbers), space)
-            cosine = low @ targets.T / np.maximum(np.linalg.norm(low, axis=1, keepdims=True), 1e-9)
-            hits = []
-            for i, j in np.argwhere(cosine >= min_cosine):
-                words, item = np.frombuffer(batch.column(2)[int(i)].as_py(), np.uint32), short[j]
-                common = common_subsequence(item, words) / len(item)
-                last = item[-max(len(item) // 3, 1) :]
-                if common >= min_common and (answer := common_subsequence(last, words) / len(last)) >= min_common:
-                    hits.append((batch.column(0)[int(i)].as_py(), int(item_ids[j]), float(cosine[i, j]), common, answer))
+                for group in groups:
+                    first, end, text = _passages(offsets, group.step)
+                    low, high = np.searchsorted(at, first), np.searchsorted(at, end)
+                    previous, words = -1, []
+                    for i, j in zip(*(x.tolist() for x in group.candidates(first, end, at, word))):
+                        if i != previous:
+                            previous, words = i, word[low[i] : high[i]].tolist()
+                        length, last = len(group.words[j]), group.last[j]
+                        common = common_subsequence(group.places[j], length, words) / length
+                        if common >= min_common and (answer := common_subsequence(group.last_places[j], last, words) / last) >= min_common:
+                            cosine = _cosine(word[low[i] : high[i]], group.words[j], weight)
+                            hits.append((int(doc_ids[row + text[i]]), group.ids[j], cosine, common, answer))
             yield pa.RecordBatch.from_pandas(
                 pd.DataFrame(hits, columns=["doc_id", "item_id", "cosine", "common", "answer"]).astype({"doc_id": "int64", "item_id": "int64", "cosine": float, "common": float, "answer": float}),
                 preserve_index=False,
             )
 
-    hits = passages.mapInArrow(retrieve, schema)
+    hits = texts.mapInArrow(search, schema)
     best = hits.groupBy("doc_id", "item_id").agg(F.max(F.struct("common", "answer", "cosine")).alias("best"))
     return best.select("doc_id", "item_id", "best.cosine", "best.common", "best.answer")

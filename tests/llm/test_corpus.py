@@ -164,6 +164,44 @@ def test_benchmark_items_are_found_and_clean_texts_left(spark, odd):
     assert decontamination.find_benchmark(documents, benchmark.limit(0)).count() == 0
 
 
+def in_order(items: list[np.ndarray], text: np.ndarray) -> np.ndarray:
+    """Share of each item's words that stand in ``text`` in the same order, by plain dynamic programming."""
+    table = np.full((len(items), max(map(len, items))), -1)
+    for row, item in zip(table, items):
+        row[: len(item)] = item
+    best = np.zeros((len(items), table.shape[1] + 1), int)
+    for word in text:
+        best[:, 1:] = np.maximum.accumulate(np.maximum(best[:, 1:], best[:, :-1] + (table == word)), axis=1)
+    return best[:, -1] / [len(item) for item in items]
+
+
+def test_many_benchmark_items_equal_brute_force(spark):
+    rng = np.random.default_rng(3)
+    share = 1 / np.arange(1, 4001)  # made-up words, as unevenly frequent as in natural text
+
+    def draw(size):
+        return rng.choice(4000, size, p=share / share.sum())
+
+    items = [draw(rng.integers(15, 61)) for _ in range(1200)]
+    texts = []
+    for i, item in enumerate(items):  # one exact or reworded copy of each item, within one passage
+        copy = item.copy()
+        third = len(item) // 3
+        for part in (copy[:-third], copy[-third:]) if i % 2 else ():
+            part[rng.choice(len(part), int(0.35 * len(part)), replace=False)] = draw(int(0.35 * len(part)))
+        texts.append(np.concatenate([draw(34), copy, draw(34)]))
+    documents, benchmark = ([(i, " ".join(f"w{w}" for w in words)) for i, words in enumerate(x)] for x in (texts, items))
+    found = decontamination.find_benchmark(
+        spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(benchmark, "item_id long, text string")
+    )
+    found = {(r["doc_id"], r["item_id"]) for r in found.collect()}
+    assert {(i, i) for i in range(1200)} <= found
+    last = [item[-(len(item) // 3) :] for item in items]
+    for i in range(0, 1200, 6):
+        want = np.flatnonzero((in_order(items, texts[i]) >= 0.6) & (in_order(last, texts[i]) >= 0.6))
+        assert {j for d, j in found if d == i} == set(want.tolist())
+
+
 def test_licences_are_stated_or_inherited(spark):
     files = [  # made-up files
         ("a/LICENSE", "Released under the MIT License."), ("a/b/x.txt", "nothing here"), ("a/b/c/LICENSE", "Licensed under the Apache License, Version 2.0."),

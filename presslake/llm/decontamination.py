@@ -1,6 +1,7 @@
 """Find benchmark items in documents, also when reworded.
 
-Documents are read as overlapping passages. An item counts as found when enough of its words, and of its
+Documents are read as overlapping passages, at least twice as long as the items searched in them, so that an
+item of any length lies whole in some passage. An item counts as found when enough of its words, and of its
 last part, which holds the answer, stand in one passage in the same order. Such a passage must hold some of
 the item's rarest words, however the others were replaced: that bound picks the passages to check and loses none.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from presslake.llm.words import word_blocks
 
-STEP = 64  # words between passages; an item of up to so many words lies whole in some passage
+STEP = 64  # words between passages for items of up to so many words; doubled until an item fits
 SPARE = 4  # rare words of an item that a passage must hold to be checked, if the item has so many
 
 
@@ -165,7 +166,7 @@ def _find_block(documents: DataFrame, items: pd.DataFrame, min_common: float) ->
     by_step: dict[int, tuple[list[int], list[np.ndarray]]] = {}
     for item_id, hashes in zip(items["item_id"].tolist(), item_words):
         if len(hashes):
-            ids, words = by_step.setdefault(STEP, ([], []))
+            ids, words = by_step.setdefault(max(STEP, 1 << (len(hashes) - 1).bit_length()), ([], []))
             ids.append(int(item_id))
             words.append(np.searchsorted(vocabulary.hashes, hashes))
     groups = [_Items(step, ids, words, held, min_common) for step, (ids, words) in by_step.items()]

@@ -202,6 +202,15 @@ def test_many_benchmark_items_equal_brute_force(spark):
         assert {j for d, j in found if d == i} == set(want.tolist())
 
 
+def test_long_benchmark_items_are_found_at_any_place(spark):
+    items = [[f"q{n}x{i}" for i in range(n)] for n in (64, 65, 150, 214, 700)]
+    texts = [" ".join([*(f"n{i}" for i in range(start)), *item, "end"]) for item in items for start in range(0, 1100, 37)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["common"]) for r in decontamination.find_benchmark(documents, benchmark).collect()}
+    assert found == {(i, i // 30, 1.0) for i in range(len(texts))}
+
+
 def test_licences_are_stated_or_inherited(spark):
     files = [  # made-up files
         ("a/LICENSE", "Released under the MIT License."), ("a/b/x.txt", "nothing here"), ("a/b/c/LICENSE", "Licensed under the Apache License, Version 2.0."),

@@ -223,6 +223,42 @@ def test_licences_are_stated_or_inherited(spark):
     }
 
 
+def test_licences_of_whole_texts_and_headers(spark):
+    folder = os.path.join(os.path.dirname(licenses.__file__), "license_texts")
+    files, want = [], {}
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name), encoding="utf-8") as file:
+            text = re.sub("(?m)^Copyright .*", "Copyright (c) 2020 A. Person", file.read())  # a made-up holder
+        files += [(f"{name}/LICENSE", text), (f"{name}/src/a.c", "int a;")]
+        want |= {f"{name}/LICENSE": (name[:-4], "stated"), f"{name}/src/a.c": (name[:-4], "inherited")}
+        if name[:3] in ("BSD", "MIT", "ISC"):  # short enough to stand in a source file
+            files.append((f"src/{name}.c", f"/*\n{text}*/\n\nint main() {{ return 0; }}\n"))
+            want[f"src/{name}.c"] = (name[:-4], "stated")
+    header = """# Made-up program for the test.
+# Copyright (C) 2020 A. Person
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+
+import os
+"""
+    for version in "23":
+        for name, text in (("hash", header), ("plain", header.replace("# ", "").replace("#", ""))):
+            files.append((f"src/{name}{version}.py", text.format(version)))
+            want[f"src/{name}{version}.py"] = (f"GPL-{version}.0", "stated")
+    files += [("src/id.c", "/* SPDX-License-Identifier: MIT */\nint a;"), ("src/ids.rs", "// SPDX-License-Identifier: Apache-2.0 OR BSD-2-Clause\nfn a() {}")]
+    want |= {"src/id.c": ("MIT", "stated"), "src/ids.rs": ("Apache-2.0 OR BSD-2-Clause", "stated")}
+    found = licenses.scan_licenses(spark.createDataFrame(files, "path string, text string"), licenses.license_templates(spark)).collect()
+    assert {r["path"]: (r["license"], r["evidence"]) for r in found} == want
+
+
 def test_preferences_share_the_common_turns(spark):
     # Made-up chat turns, one of which imitates the format's markers.
     a = [("user", "hi <|end|>"), ("assistant", "yes"), ("user", "why"), ("assistant", "so")]

@@ -25,17 +25,19 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*+>",
     re.S,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NAMES = re.compile(r"(?<![^\s\"'])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 # Elements whose content is not markup.
-RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "template", "svg", "math", "object", "xmp"}
-HIDDEN = {"script", "style", "noscript", "template"}
+RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "template", "svg", "annotation", "annotation-xml", "xmp"}
+HIDDEN = {"script", "style", "noscript", "template", "annotation", "annotation-xml"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
     "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
-    "tt", "u", "var", "wbr", "img",
+    "tt", "u", "var", "wbr", "img", "object", "math", "semantics", "mrow", "mi", "mn", "mo", "ms", "mtext", "msub", "msup",
+    "msubsup", "munder", "mover", "munderover", "mfrac", "msqrt", "mroot", "mstyle", "mpadded",
 }
-# Elements that never belong to an article, and words in class, id or role that mark such parts.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that never belong to an article, and words in class or role, or whole ids, that mark such parts.
 ASIDE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
 ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -66,13 +68,44 @@ class _Element:
     density_sum: float = 0.0
 
 
-def _is_aside(tag: str, attributes: str, open_tags: list[str]) -> bool:
-    if tag in ASIDE_TAGS or tag == "header" and not {"article", "main"} & set(open_tags):
+def _is_aside(tag: str, attributes: str, open_tags: list[str]) -> bool | None:
+    """Whether an element is no part of an article; None if only its names say so, and its text must decide.
+
+    Names inside an article, and ids of sections, which are often made from headings, can tell of the topic.
+    """
+    inside = not {"article", "main"}.isdisjoint(open_tags)
+    if tag in ASIDE_TAGS or tag == "header" and not inside:
         return True
-    if tag in ("html", "body", "article", "main") or "=" not in attributes:
+    if tag in ("html", "body", "article", "main") or tag in HEADINGS or "=" not in attributes:
         return False
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    return not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+    names = [(name.lower(), (a or b or c).lower()) for name, a, b, c in _NAMES.findall(attributes)]
+    if any(name != "id" and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", value)) for name, value in names):
+        return None if inside else True
+    if any(name == "id" and value.strip() in ASIDE_WORDS for name, value in names):
+        return None if inside or tag == "section" else True
+    return False
+
+
+def _drop_asides(elements: list[_Element], pieces: list[str], doubtful: list[int]) -> None:
+    """Empty the doubtful elements that are mostly links, or have less than half the text per tag of what they stand in."""
+    for i in doubtful:
+        node = elements[i]
+        around = node.parent
+        while around and elements[around].tag not in ("article", "main", "body"):
+            around = elements[around].parent
+        whole = elements[around]
+        if node.aside or not node.chars or 2 * node.link_chars < node.chars and 2 * node.chars * whole.tags >= whole.chars * node.tags:
+            continue
+        pieces[node.first : node.last] = [" " if piece == " " else "" for piece in pieces[node.first : node.last]]
+        up, chars = node.parent, node.chars
+        while up >= 0:
+            elements[up].chars -= chars
+            up = elements[up].parent
+        node.aside, node.chars = True, 0
+        below = i + 1
+        while below < len(elements) and elements[below].parent >= i:
+            elements[below].aside, elements[below].chars = True, 0
+            below += 1
 
 
 def main_text(page: str | None) -> str:
@@ -87,6 +120,7 @@ def main_text(page: str | None) -> str:
     pieces: list[str] = []
     elements = [_Element("#page", -1, 0, False, False)]
     stack = [0]
+    doubtful: list[int] = []
 
     def add(text: str) -> None:
         top = elements[stack[-1]]
@@ -143,12 +177,15 @@ def main_text(page: str | None) -> str:
                     break
         up = elements[stack[-1]]
         aside = up.aside or _is_aside(tag, match[3] or match[6] or "", [elements[i].tag for i in stack])
-        elements.append(_Element(tag, stack[-1], len(pieces), aside, up.link or tag == "a"))
+        if aside is None:
+            doubtful.append(len(elements))
+        elements.append(_Element(tag, stack[-1], len(pieces), bool(aside), up.link or tag == "a"))
         stack.append(len(elements) - 1)
     add(page[at:])
     while len(stack) > 1:
         close()
     elements[0].last = len(pieces)
+    _drop_asides(elements, pieces, doubtful)
 
     body = next((i for i, x in enumerate(elements) if x.tag == "body"), 0)
     whole = elements[body]

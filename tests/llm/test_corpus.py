@@ -115,6 +115,18 @@ def test_main_text_keeps_the_article_only():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
 
 
+def test_main_text_keeps_parts_named_after_their_topic():
+    text = "A sentence of this part that is long enough to be read as text."
+    page = (  # made up for the test
+        f"<body><article><h2 id='why-search-matters'>Search</h2><p>{text}</p><section id='discussion'><h2>Talk</h2><p>{text} {text}</p></section>"
+        f"<div id='related-work'><p>{text}</p></div><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> and <object>a plan</object>.</p>"
+        "<div class='related'><a href=x>More of this</a> <a href=y>And that</a></div><div class='ad'>Buy!</div></article></body>"
+    )
+    assert main_text(page) == f"Search {text} Talk {text} {text} {text} So x=2 and a plan."
+    outside = f"<body><div><h1 id='search'>Search</h1><p>{text}</p><section id='discussion'><p>{text}</p></section></div></body>"
+    assert main_text(outside) == f"Search {text} {text}"
+
+
 def test_main_text_keeps_other_columns(spark):
     df = spark.createDataFrame([(1, "<p>x y</p>", "old"), (2, None, "old")], "page_id long, html string, text string")
     assert [tuple(r) for r in extract_main_text(df).orderBy("page_id").collect()] == [(1, "x y", 3), (2, "", 0)]

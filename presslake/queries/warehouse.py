@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from presslake.operators import gold as gd
 from presslake.operators import serving as sv
 from presslake.operators import warehouse as wh
+from presslake.operators.enrich import enrich_articles
+from presslake.operators.silver import first_per_key, silver_transform
 from presslake.queries.articles import DEFAULT_AS_OF, enriched, silver
-from presslake.session import read_table, run_dir
+from presslake.session import materialize, read_table, run_dir
 
 
 def stored_warehouse(spark: SparkSession, tables_dir: str, job: str) -> wh.Warehouse:
@@ -110,12 +112,16 @@ def warehouse_load(spark, tables_dir):
 
 
 def warehouse_replay_batches(spark, tables_dir):
-    """Facts after loading every batch in run order; one ordered pass equals the batch-by-batch replay."""
+    """New facts after loading every batch in run order.
+
+    One pass over each batch's own first versions, ordered by (batch rank, seq), equals loading batch by batch.
+    """
     w = stored_warehouse(spark, tables_dir, "warehouse_replay_batches")
-    e = enriched(spark, tables_dir, stored=True)
-    batches = read_table(spark, tables_dir, "raw_articles").select("seq", "batch_id")
-    ordered = wh.batch_order(e.join(batches, "seq"))
-    wh.load_batch(w, ordered, DEFAULT_AS_OF, order="load_order")
+    raw = read_table(spark, tables_dir, "raw_articles")
+    versions = first_per_key(silver_transform(raw, DEFAULT_AS_OF, keep=["batch_id"]), ["batch_id", "article_id"])
+    e = materialize(enrich_articles(versions.drop("batch_id"), DEFAULT_AS_OF), "enriched_versions")
+    order = wh.batch_order(raw.select("seq", "batch_id"))
+    wh.load_batch(w, e.join(order, "seq"), DEFAULT_AS_OF, order="load_order")
     before = read_table(spark, tables_dir, "wh_facts").select("article_id")
     return w.read(wh.FACT).join(before, "article_id", "left_anti").select("article_id", "source_id", "seq")
 

@@ -139,3 +139,23 @@ def test_replay_batches_equals_ordered_load(spark):
     a = sorted(map(tuple, step.read(wh.FACT).select("article_id", "source_id", "seq").collect()))
     b = sorted(map(tuple, one.read(wh.FACT).select("article_id", "source_id", "seq").collect()))
     assert a == b
+
+
+def test_replay_keeps_the_first_batch_of_each_article(spark):
+    folder = tables("sf0.01")
+    raw = read_table(spark, folder, "raw_articles")
+    first = {r["batch_id"]: r["first"] for r in raw.groupBy("batch_id").agg({"seq": "min"}).toDF("batch_id", "first").collect()}
+    rows = sv.silver_transform(raw, A.DEFAULT_AS_OF, keep=["batch_id"]).select("batch_id", "seq", "article_id", "source").collect()
+    rows.sort(key=lambda r: (r["batch_id"] is None, first[r["batch_id"]], r["seq"]))
+    ids = {r["source_name"]: r["source_id"] for r in read_table(spark, folder, "wh_sources").collect()}
+    stored = {r["article_id"] for r in read_table(spark, folder, "wh_facts").select("article_id").collect()}
+    seen, want = set(), {}
+    for r in rows:
+        if (r["batch_id"], r["article_id"]) in seen:
+            continue
+        seen.add((r["batch_id"], r["article_id"]))
+        source = ids.setdefault(wh.UNKNOWN_SOURCE if r["source"] is None else r["source"], max(ids.values(), default=0) + 1)
+        if r["article_id"] is not None and r["article_id"] not in stored:
+            want.setdefault(r["article_id"], (source, r["seq"]))
+    got = {r["article_id"]: (r["source_id"], r["seq"]) for r in W.warehouse_replay_batches(spark, folder).collect()}
+    assert got == want

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.llm import byte_pairs, decontamination, language, main_text, shingle_join, token_files, top_k, toxicity
+from presslake.llm import (
+    byte_pairs,
+    decontamination,
+    language,
+    line_quality,
+    main_text,
+    ranked_search,
+    shingle_join,
+    token_files,
+    top_k,
+    toxicity,
+)
 from presslake.session import read_table
 
 
@@ -70,3 +81,16 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that documents hold, exactly or reworded."""
     return decontamination.find_benchmark(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def cleaned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the quality rules count in every document, and whether enough of it passes line by line."""
+    judged = line_quality.clean_by_lines(read_table(spark, tables_dir, "documents"))
+    return judged.drop("clean_text")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    items = read_table(spark, tables_dir, "benchmark").withColumnRenamed("item_id", "query_id")
+    found = ranked_search.ranked_search(read_table(spark, tables_dir, "documents"), items, k=20)
+    return found.withColumnRenamed("query_id", "item_id")

@@ -18,7 +18,7 @@ WINDOW = 5  # words of a repeated stretch
 _SPREAD = np.random.default_rng(5).integers(1, 1 << 63, WINDOW + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 # Marks that end a sentence, alone or before closing quotes and brackets.
-SENTENCE_END = re.compile(r"[.!?…:;。！？؟۔][\"'”’»)\]]*\s*$")
+SENTENCE_END = re.compile(r"[.!?…:;؟۔][\"'”’»)\]]*(?:\s|$)|[。！？]")
 # Two or more equal signs in a row, as in "now!!" or "free***"; dots may stand for an omission.
 SIGN_RUN = re.compile(r"([!?#*$%&=~^<>_+-])\1+")
 SEPARATOR = re.compile(r"[|»›•·→>]")
@@ -40,7 +40,7 @@ def failed_rule(line: str, n_words: int) -> str | None:
 
     ``signs``: a quarter of its words or more carry runs of equal signs. ``navigation``: three or more
     separators, at least one for every five words. ``boilerplate``: a notice of at most 40 words.
-    ``unfinished``: no sentence ends the line.
+    ``unfinished``: no sentence ends in the line.
     """
     if 4 * sum(1 for _ in SIGN_RUN.finditer(line)) >= n_words:
         return "signs"

@@ -157,7 +157,7 @@ def find_runs(documents: DataFrame) -> DataFrame:
     ``n_words``, ``runs`` (start as a word number from 0, length and period in words, by start, then
     period) and ``collapsed``, the words that stand in no run after its first period, joined by spaces.
     A run has at least six words and four periods, and no word beside it continues it. Null, empty
-    and white texts have no run and an empty ``collapsed``. Repeated rows each give a row. Nothing is
+    and white texts have no run and an empty ``collapsed``. Every row gives a row, also repeated ones. Nothing is
     shuffled; a task holds one block of texts, or one long text.
     """
 

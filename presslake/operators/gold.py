@@ -77,27 +77,31 @@ def articles_per_language(enriched: DataFrame) -> DataFrame:
     return language_distribution(enriched)
 
 
-def keyword_occurrences(silver: DataFrame, text: Column | None = None) -> DataFrame:
-    """One row per kept keyword token: seq, pos (0-based among kept tokens), token."""
+def keyword_occurrences(silver: DataFrame, text: Column | None = None, keep: list[str] | None = None) -> DataFrame:
+    """One row per kept keyword token: seq, pos (0-based among kept tokens), token; ``keep`` carries more columns."""
     text = text if text is not None else F.concat_ws(" ", F.col("title"), F.col("content"))
-    toks = silver.select("seq", "article_id", "language", keyword_tokens(text, F.col("language")).alias("_t"))
-    return toks.select("seq", "article_id", "language", F.posexplode("_t").alias("pos", "token"))
+    own = ["seq", "article_id", "language", *(keep or [])]
+    toks = silver.select(*own, keyword_tokens(text, F.col("language")).alias("_t"))
+    return toks.select(*own, F.posexplode("_t").alias("pos", "token"))
 
 
-def article_top_keywords(silver: DataFrame, n: int, text: Column | None = None) -> DataFrame:
+def article_top_keywords(silver: DataFrame, n: int, text: Column | None = None, keep: list[str] | None = None) -> DataFrame:
     """Top ``n`` tokens per article by count, ties to the earliest first occurrence.
 
+    ``keep`` carries further article columns along, which saves joining them back.
+
     Counting groups by (article_id, seq, token); after deduplication article_id is unique, so the
     grouping and the ranking window both reuse the hash partitioning on article_id that
     deduplication already made, and no new shuffle of the tokens is needed.
     """
-    occ = keyword_occurrences(silver, text)
-    counts = occ.groupBy("article_id", "seq", "language", "token").agg(
+    keep = keep or []
+    occ = keyword_occurrences(silver, text, keep)
+    counts = occ.groupBy("article_id", "seq", "language", *keep, "token").agg(
         F.count("*").alias("occurrences"), F.min("pos").alias("first_pos")
     )
     w = Window.partitionBy("article_id", "seq").orderBy(F.col("occurrences").desc(), F.col("first_pos"))
     ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
-    return ranked.select("seq", "article_id", "language", "rank", F.col("token").alias("keyword"), "occurrences")
+    return ranked.select("seq", "article_id", "language", *keep, "rank", F.col("token").alias("keyword"), "occurrences")
 
 
 def top_keywords(silver: DataFrame, as_of=None, n: int = 30, per_article: int = 20) -> DataFrame:

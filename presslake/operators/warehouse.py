@@ -10,15 +10,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from presslake.functions.dates import date_key, leading_date, weekday_name
+from presslake.functions.dates import ISO_ZONE_SUFFIX, date_key, leading_date, weekday_name
 from presslake.operators.gold import share
 from presslake.operators.silver import DEFAULT_CATEGORY, as_of_col, first_per_key
+from presslake.session import read_stored
 
 # The language dimension: id, code and display name.
 LANGUAGES = [
@@ -251,11 +251,7 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether the table has been written (a readable Parquet folder)."""
-        try:
-            self.spark.read.parquet(self.path(table))
-        except AnalysisException:
-            return False
-        return True
+        return read_stored(self.spark, self.path(table)) is not None
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         if not self.exists(table):
@@ -326,7 +322,11 @@ def conform(rows: DataFrame, like: DataFrame, stamp: Column) -> DataFrame:
     cols = []
     for f in like.schema.fields:
         if f.name in have:
-            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+            value = F.col(f.name)
+            if isinstance(f.dataType, T.TimestampType) and isinstance(rows.schema[f.name].dataType, T.StringType):
+                # The clock time as written, as date_id takes it: an offset is dropped, not applied.
+                value = F.when(value.contains(":"), F.regexp_replace(value, ISO_ZONE_SUFFIX, "")).otherwise(value)
+            cols.append(value.try_cast(f.dataType).alias(f.name))
         elif f.name == "created_at":
             cols.append(stamp.cast(f.dataType).alias(f.name))
         else:

@@ -14,6 +14,7 @@ from presslake.functions import dates as dts
 from presslake.functions import text as tx
 from presslake.operators import enrich as en
 from presslake.operators import gold as gd
+from presslake.operators import related as rel
 from presslake.operators import silver as sv
 from presslake.session import materialize, read_table
 
@@ -269,3 +270,8 @@ def article_revisions(spark, tables_dir):
         F.max("content_changed").alias("content_changed"),
         F.min_by("scraped_at", "seq").alias("first_scraped_at"),
     )
+
+
+def related_articles(spark, tables_dir):
+    """For each article, the five of other outlets within three days that share most of its ten keywords."""
+    return rel.related_articles(rel.keyword_sets(enriched(spark, tables_dir)))

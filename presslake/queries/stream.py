@@ -9,11 +9,16 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from presslake.operators import gold as gd
+from presslake.operators import warehouse as wh
 from presslake.queries.articles import DEFAULT_AS_OF, raw
 from presslake.session import read_table, run_dir
 from presslake.sources import lake
 from presslake.streaming import events as ev
 from presslake.streaming import jobs as sj
+from presslake.streaming import warehouse as sw
+
+# The stored log reaches the incremental jobs in so many parts, one run of the stream each.
+PARTS = 4
 
 
 def topic_records(spark, tables_dir, stream=True):
@@ -67,7 +72,7 @@ def stream_quarantine(spark, tables_dir):
 def _silver_stream(spark, tables_dir):
     base = run_dir(spark, "stream_silver")
     sj.stream_silver(topic_records(spark, tables_dir), f"{base}/silver", f"{base}/checkpoint", DEFAULT_AS_OF)
-    return spark.read.parquet(f"{base}/silver")
+    return sj.read_silver(spark, f"{base}/silver")
 
 
 def stream_silver(spark, tables_dir):
@@ -98,3 +103,26 @@ def stream_hourly_volume(spark, tables_dir):
 
 def stream_late_records(spark, tables_dir):
     return sj.late_records(ev.decode(topic_records(spark, tables_dir, stream=False)))
+
+
+def stream_hourly_volume_live(spark, tables_dir):
+    """Records per source and ingestion hour from the live stream, run again for each part that arrives."""
+    base = run_dir(spark, "hourly_volume")
+    for _ in ev.arrivals(topic_records(spark, tables_dir, stream=False), f"{base}/topic", PARTS):
+        sj.hourly_volume_stream(ev.read_topic(spark, path=f"{base}/topic"), f"{base}/counts", f"{base}/checkpoint")
+    return sj.read_hourly_volume(spark, f"{base}/counts")
+
+
+def stream_warehouse_load(spark, tables_dir):
+    """Every fact after the stream has loaded the new articles of the topic, with the names it points at."""
+    base, folder = run_dir(spark, "stream_warehouse"), tables_dir.rstrip("/")
+    stored = {wh.DIM_SOURCE: "wh_sources", wh.DIM_CATEGORY: "wh_categories", wh.FACT: "wh_facts"}
+    sink = sw.WarehouseSink({t: f"{folder}/{name}.parquet" for t, name in stored.items()}, base, DEFAULT_AS_OF)
+    for _ in ev.arrivals(topic_records(spark, tables_dir, stream=False), f"{base}/topic", PARTS):
+        sw.load_stream(ev.read_topic(spark, path=f"{base}/topic"), sink, f"{base}/checkpoint")
+    old = read_table(spark, tables_dir, "wh_facts").withColumn("is_new", F.lit(False))
+    new = spark.read.parquet(f"{base}/{wh.FACT}").drop("batch_id").withColumn("is_new", F.lit(True))
+    facts = old.unionByName(new)
+    facts = facts.join(sink.table(spark, wh.DIM_SOURCE).select("source_id", "source_name"), "source_id", "left")
+    facts = facts.join(sink.table(spark, wh.DIM_CATEGORY).select("category_id", "category_name"), "category_id", "left")
+    return facts.select("article_id", "source_name", "category_name", "date_id", "word_count", "is_new")

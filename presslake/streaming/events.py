@@ -6,6 +6,8 @@ records stands in for the topic, with the same columns a Kafka source yields.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,22 +89,43 @@ def read_topic(spark: SparkSession, path: str | None = None, servers: str | None
     return r.parquet(path)
 
 
+def arrivals(records: DataFrame, topic: str, parts: int) -> Iterator[int]:
+    """Append a stored record log to the file-backed topic at ``topic``, part by part as it arrived.
+
+    Yields after each part, so that a stream can take it up before the next one arrives. A part is a
+    range of broker times with about the same number of records as the others; each is one filtered read.
+    """
+    micros = F.unix_micros("timestamp")
+    shares = [i / parts for i in range(1, parts)]
+    cuts = records.select(F.percentile_approx(micros, F.lit(shares).cast("array<double>"), 1000)).first()[0] if shares else []
+    bounds = [None, *sorted(set(cuts or [])), None]
+    for number, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        part = records if low is None else records.where(F.col("timestamp") > F.timestamp_micros(F.lit(low)))
+        part = part if high is None else part.where(F.col("timestamp") <= F.timestamp_micros(F.lit(high)))
+        part.select(*TOPIC_RECORD.names).write.mode("append").parquet(topic)
+        yield number
+
+
 def decode(records: DataFrame) -> DataFrame:
     """Decode each value by the event schema: ``ok`` when it is one JSON object, fields when ok.
 
-    Pretty-printed values decode; unknown fields are ignored; truncated or non-JSON values give
-    ok = false and null fields.
+    Pretty-printed values decode; unknown fields are ignored; truncated or non-JSON values, and values
+    with anything but white space after the object, give ok = false and null fields.
     """
-    schema = T.StructType(list(EVENT_VALUE.fields) + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    df = records.withColumn("_v", parsed)
-    ok = F.col("_v").isNotNull() & F.col(f"_v.{CORRUPT}").isNull() & F.ltrim(F.col("value")).startswith("{")
+    # The JSON reader stops after the first value. Inside an outer object and an outer array, text
+    # after it is an error in one of them at least.
+    schema = T.StructType([T.StructField("event", EVENT_VALUE), T.StructField(CORRUPT, T.StringType())])
+    outer = F.concat(F.lit('{"event":'), F.col("value"), F.lit("}"))
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+    df = records.withColumn("_v", F.from_json(outer, schema, options))
+    single = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1
+    ok = F.col("_v.event").isNotNull() & F.col(f"_v.{CORRUPT}").isNull() & single
     df = df.withColumn("ok", F.coalesce(ok, F.lit(False)))
     fields = [f.name for f in EVENT_VALUE.fields]
     return df.select(
         *[c for c in records.columns],
         "ok",
-        *[F.when(F.col("ok"), F.col(f"_v.{f}")).alias(f) for f in fields],
+        *[F.when(F.col("ok"), F.col(f"_v.event.{f}")).alias(f) for f in fields],
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from presslake.operators.silver import as_of_col
+from presslake.session import run_dir
 
 FINISHED = ["success", "failed"]
 ERROR_CHARS = 500
@@ -169,6 +170,31 @@ def lineage_count_drift(log: DataFrame, events: DataFrame) -> DataFrame:
     return j.filter(differs | missing).select("run_id", "articles_in", "in_lineage", "articles_out", "out_lineage")
 
 
+def derived_datasets(log: DataFrame) -> DataFrame:
+    """Every dataset that another one leads to, over any number of links: dataset, derived and the fewest ``steps``.
+
+    The search goes outwards link by link. Each turn joins only the pairs found by the last one with
+    the links and keeps those not met before, so loops end by themselves. What a turn finds is
+    stored, and the next one reads it, which keeps the plans short however long the chains are.
+    """
+    spark = log.sparkSession
+    base = run_dir(spark, "derived_datasets")
+    links = log.select(F.col("input_ref").alias("dataset"), F.col("output_ref").alias("derived")).distinct()
+    links.where("dataset != derived").write.parquet(f"{base}/pairs/steps=1")
+    pair = "dataset string, derived string"
+    links = spark.read.schema(pair).parquet(f"{base}/pairs/steps=1")
+    onwards = links.select(F.col("dataset").alias("derived"), F.col("derived").alias("next"))
+    newest, steps = links, 1
+    while not newest.isEmpty():
+        reached = newest.join(onwards, "derived").select("dataset", F.col("next").alias("derived"))
+        known = spark.read.schema(pair).parquet(f"{base}/pairs")
+        new = reached.where("dataset != derived").distinct().join(known, ["dataset", "derived"], "left_anti")
+        steps += 1
+        new.write.parquet(f"{base}/pairs/steps={steps}")  # ``known`` was listed before this folder existed
+        newest = spark.read.schema(pair).parquet(f"{base}/pairs/steps={steps}")
+    return spark.read.schema(f"{pair}, steps int").parquet(f"{base}/pairs")
+
+
 def quality_history(log: DataFrame, n: int = 10) -> DataFrame:
     return log.orderBy(F.col("checked_at").desc(), F.col("log_id").desc()).limit(n).select(
         "log_id", "run_id", "checked_at", "total", "passed", "score"

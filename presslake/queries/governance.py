@@ -36,6 +36,11 @@ def lineage_count_drift(spark, tables_dir):
     return gv.lineage_count_drift(read_table(spark, tables_dir, "lineage_log"), read_table(spark, tables_dir, "run_events"))
 
 
+def lineage_impact(spark, tables_dir):
+    """For every dataset of the lineage log, all datasets derived from it and the fewest steps to each."""
+    return gv.derived_datasets(read_table(spark, tables_dir, "lineage_log"))
+
+
 def quality_history(spark, tables_dir):
     return gv.quality_history(read_table(spark, tables_dir, "quality_log"))
 

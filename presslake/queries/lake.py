@@ -13,6 +13,7 @@ from presslake.schemas import SILVER
 from presslake.sources import lake
 from presslake.queries.articles import DEFAULT_AS_OF, enriched, raw, silver
 from presslake.session import run_dir
+from presslake.sources.compaction import DAY, Landing
 
 
 def ingest_batch_hourly(spark, tables_dir):
@@ -22,6 +23,16 @@ def ingest_batch_hourly(spark, tables_dir):
     return lake.folder_counts(spark, root, ["year", "month", "day", "hour"])
 
 
+def compact_landing(spark, tables_dir):
+    """Land the raw batches by hour, merge each day's files, and return the merged days with their file counts."""
+    r = raw(spark, tables_dir)
+    root = run_dir(spark, "landing")
+    lake.land_hourly(r, root, lake.batch_time(F.col("batch_id"), DEFAULT_AS_OF))
+    landing = Landing(spark, root, run_dir(spark, "merged"))
+    landing.compact()
+    return landing.commits().select(*DAY, "rows", "files_before", "files_after").distinct()
+
+
 def bronze_by_source(spark, tables_dir):
     r = raw(spark, tables_dir)
     root = run_dir(spark, "bronze")

@@ -14,9 +14,11 @@ from presslake.functions import dates as dts
 from presslake.functions import text as tx
 from presslake.operators import enrich as en
 from presslake.operators import gold as gd
+from presslake.operators import incremental as inc
+from presslake.operators import matching as mt
 from presslake.operators import related as rel
 from presslake.operators import silver as sv
-from presslake.session import materialize, read_table
+from presslake.session import materialize, read_table, run_dir
 
 # The run clock used when a caller gives none: the end of the article period.
 DEFAULT_AS_OF = "2026-07-01T00:00:00"
@@ -122,7 +124,6 @@ def long_form_flag(spark, tables_dir):
 
 def enrich_articles(spark, tables_dir):
     """Enriched articles, written as Parquet partitioned by publication year, month and source."""
-    from presslake.session import run_dir
     from presslake.sources import lake
 
     rows = enriched(spark, tables_dir, stored=True)
@@ -275,3 +276,38 @@ def article_revisions(spark, tables_dir):
 def related_articles(spark, tables_dir):
     """For each article, the five of other outlets within three days that share most of its ten keywords."""
     return rel.related_articles(rel.keyword_sets(enriched(spark, tables_dir)))
+
+
+def article_run_match(spark, tables_dir):
+    """The run that collected each article: the last one begun before it was scraped."""
+    rows = raw(spark, tables_dir).select("seq", "batch_id", "scraped_at")
+    matched = mt.match_runs(rows, read_table(spark, tables_dir, "run_events"))
+    return matched.select(
+        "seq",
+        "run_id",
+        "status",
+        F.timestamp_diff("SECOND", F.col("start_time"), F.col("_at")).alias("delay_seconds"),
+        (F.col("run_id") == F.col("batch_id")).alias("same_batch"),
+    )
+
+
+def source_bursts(spark, tables_dir):
+    """Spells in which each outlet published, parted by more than a day of silence."""
+    return mt.publishing_spells(enriched(spark, tables_dir))
+
+
+# The raw batches reach the incremental counts in so many groups.
+UPDATES = 4
+
+
+def gold_incremental(spark, tables_dir):
+    """The gold counts after the raw batches came in groups, each counted once and added to the stored counts."""
+    rows = raw(spark, tables_dir)
+    gold = inc.IncrementalGold(spark, run_dir(spark, "gold_incremental"), DEFAULT_AS_OF)
+    batches = rows.groupBy("batch_id").agg(F.min("seq").alias("first"))
+    group = F.ntile(UPDATES).over(Window.orderBy(F.col("batch_id").isNull(), "first"))  # one row a batch
+    groups = materialize(batches.select(F.col("batch_id").alias("_batch"), group.alias("group")), "batch_groups")
+    for number in range(1, UPDATES + 1):
+        part = groups.where(F.col("group") == number)
+        gold.update(rows.join(F.broadcast(part), F.col("batch_id").eqNullSafe(F.col("_batch")), "left_semi"))
+    return gold.counts()

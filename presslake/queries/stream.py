@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from presslake.operators import gold as gd
+from presslake.operators import matching as mt
 from presslake.operators import warehouse as wh
 from presslake.queries.articles import DEFAULT_AS_OF, raw
 from presslake.session import read_table, run_dir
@@ -126,3 +127,9 @@ def stream_warehouse_load(spark, tables_dir):
     facts = facts.join(sink.table(spark, wh.DIM_SOURCE).select("source_id", "source_name"), "source_id", "left")
     facts = facts.join(sink.table(spark, wh.DIM_CATEGORY).select("category_id", "category_name"), "category_id", "left")
     return facts.select("article_id", "source_name", "category_name", "date_id", "word_count", "is_new")
+
+
+def ingest_reconciliation(spark, tables_dir):
+    """Per article address, how often the lake and the topic hold it, to send again what one of them lacks."""
+    records = ev.decode(topic_records(spark, tables_dir, stream=False))
+    return mt.reconcile_deliveries(raw(spark, tables_dir), records.where(ev.quarantine_reason(records).isNull()))

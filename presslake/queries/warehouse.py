@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslake.operators import backfill as bf
 from presslake.operators import gold as gd
 from presslake.operators import serving as sv
 from presslake.operators import warehouse as wh
@@ -16,6 +17,7 @@ from presslake.operators.enrich import enrich_articles
 from presslake.operators.silver import first_per_key, silver_transform
 from presslake.queries.articles import DEFAULT_AS_OF, enriched, silver
 from presslake.session import materialize, read_table, run_dir
+from presslake.sources.versions import VersionedTable
 
 
 def stored_warehouse(spark: SparkSession, tables_dir: str, job: str) -> wh.Warehouse:
@@ -178,3 +180,13 @@ def dim_language(spark, tables_dir):
     used = read_table(spark, tables_dir, "wh_facts").select("language_id").distinct().withColumn("in_use", F.lit(True))
     languages = wh.language_dim(spark).join(used, "language_id", "left")
     return languages.select("language_id", "language_code", "language_name", F.coalesce("in_use", F.lit(False)).alias("in_use"))
+
+
+def warehouse_backfill(spark, tables_dir):
+    """Fill what earlier loads left empty in facts and sources; every fact, and whether it gained a value."""
+    base, folder = run_dir(spark, "warehouse_backfill"), tables_dir.rstrip("/")
+    columns = ["seq", "article_id", "content_length", "language", "source", "country"]
+    articles = materialize(silver(spark, tables_dir).select(*columns), "article_attributes")
+    bf.fill_sources(VersionedTable(spark, f"{base}/{wh.DIM_SOURCE}", f"{folder}/wh_sources.parquet"), articles)
+    facts = bf.fill_facts(VersionedTable(spark, f"{base}/{wh.FACT}", f"{folder}/wh_facts.parquet"), articles)
+    return facts.select("article_id", "content_length", "language_id", "filled")

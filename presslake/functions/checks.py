@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from presslake.functions.dates import iso_timestamp
 from presslake.functions.text import _col, non_empty, word_count, ws_trim
 
 # The outlets the pipeline knows by name.
 KNOWN_SOURCES = ["Hespress", "Akhbarona", "Lakom", "Barlamane", "Al Jazeera", "BBC News", "Reuters", "CNN"]
 # A URL must be http(s), with a host that does not start with a separator and no white space.
 URL_PATTERN = r"^https?://[^\s/$.?#].[^\s]*$"
+# A date with or without dashes, alone or with a clock time.
+DATE_FORM = r"^(\d{4}-\d{2}-\d{2}|\d{8})([T ]\d{2}:\d{2}(:\d{2})?)?$"
 MIN_TITLE_CHARS = 3
 MIN_CONTENT_CHARS = 100
 MIN_CONTENT_WORDS = 30
@@ -49,9 +50,19 @@ def language_check(language="language") -> Column:
     return F.when(~non_empty(lang) | (lang == "unknown"), F.lit("MISSING_LANGUAGE"))
 
 
+def stated_time(published="published_at") -> Column:
+    """The time that the first 19 characters of a date text state, or null if they are no valid date.
+
+    The date is yyyy-MM-dd or yyyyMMdd, alone (midnight) or followed by T or one space and HH:mm or HH:mm:ss.
+    """
+    head = F.substring(_col(published), 1, 19)
+    dashed = F.regexp_replace(head, r"^(\d{4})(\d{2})(\d{2})", "$1-$2-$3")
+    return F.when(head.rlike(DATE_FORM), dashed.try_cast("timestamp"))
+
+
 def date_not_future_check(as_of: Column, published="published_at") -> Column:
     p = _col(published)
-    ts = iso_timestamp(p)
+    ts = stated_time(p)
     return F.when(
         non_empty(p),
         F.when(ts.isNull(), F.concat(F.lit("INVALID_DATE_FORMAT: "), p)).when(

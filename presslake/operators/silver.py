@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from presslake.functions.dates import normalize_date
 from presslake.functions.text import char_count, clean_columns, detect_language
 from presslake.schemas import SILVER_COLUMNS
+from presslake.session import materialize
 
 DEFAULT_CATEGORY = "Non classé"
 MIN_TITLE_CHARS = 5
@@ -113,9 +114,9 @@ def silver_reject_counts(raw: DataFrame, by: list[str] | None = None) -> DataFra
     """Rows per reason ('title', 'content', 'duplicate', 'kept'); each raw row counts once.
 
     Grouped further by the ``by`` columns when given (null is its own group); the reason itself
-    is always decided over the whole input. One partial aggregate per (group, reason, id) feeds all
-    three counts, so the cleaning runs once (the plan reuses its exchange) and a hot id is collapsed
-    before any shuffle. ``duplicate`` is valid rows minus kept rows; no row-level join is needed.
+    is always decided over the whole input. One aggregate per (group, reason, id) is stored and feeds
+    all three counts, so the input is read and cleaned once, and a hot id is collapsed before any
+    shuffle. ``duplicate`` is valid rows minus kept rows; no row-level join is needed.
     """
     group = list(by or [])
     flags = reject_flags(raw)
@@ -125,6 +126,7 @@ def silver_reject_counts(raw: DataFrame, by: list[str] | None = None) -> DataFra
     per_id = flags.groupBy(*group, "reason", "article_id").agg(
         F.count("*").alias("n"), F.min("seq").alias("first_seq")
     )
+    per_id = materialize(per_id, "reject_counts")
     invalid = (
         per_id.filter(F.col("reason").isNotNull())
         .groupBy(*group, "reason")

@@ -184,8 +184,13 @@ def top_keywords(spark, tables_dir):
     return gd.top_keywords(silver(spark, tables_dir), DEFAULT_AS_OF)
 
 
+def trend_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the category trends read of each article, stored once."""
+    return materialize(silver(spark, tables_dir).select("seq", "title", "source", "category"), "trend_input")
+
+
 def news_trends(spark, tables_dir):
-    return gd.news_trends(silver(spark, tables_dir, stored=True), DEFAULT_AS_OF)
+    return gd.news_trends(trend_input(spark, tables_dir), DEFAULT_AS_OF)
 
 
 def source_word_stats(spark, tables_dir):

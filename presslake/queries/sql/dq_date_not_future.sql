@@ -1,10 +1,8 @@
--- Publication dates after the check time, or not ISO in their first 19 characters.
+-- Publication dates after the check time, or no valid date in their first 19 characters.
 WITH p AS (
   SELECT seq, published_at,
-         CASE WHEN regexp_full_match(substr(published_at, 1, 19), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}')
-                THEN try_strptime(substr(published_at, 1, 19), '%Y-%m-%dT%H:%M:%S')
-              WHEN regexp_full_match(substr(published_at, 1, 19), '\d{4}-\d{2}-\d{2}')
-                THEN try_strptime(substr(published_at, 1, 19), '%Y-%m-%d') END AS ts
+         CASE WHEN regexp_full_match(substr(published_at, 1, 19), '(\d{4}-\d{2}-\d{2}|\d{8})([T ]\d{2}:\d{2}(:\d{2})?)?')
+                THEN TRY_CAST(regexp_replace(substr(published_at, 1, 19), '^(\d{4})(\d{2})(\d{2})', '\1-\2-\3') AS TIMESTAMP) END AS ts
   FROM raw_articles
 )
 SELECT seq,

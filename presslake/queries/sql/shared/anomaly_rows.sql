@@ -1,10 +1,8 @@
 -- One row per failed check per article; repeated rows give only their duplicate anomaly.
 WITH ids AS (
   SELECT *, row_number() OVER (PARTITION BY coalesce(nullif(article_id, ''), url, '') ORDER BY seq) > 1 AS dup,
-         CASE WHEN regexp_full_match(substr(published_at, 1, 19), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}')
-                THEN try_strptime(substr(published_at, 1, 19), '%Y-%m-%dT%H:%M:%S')
-              WHEN regexp_full_match(substr(published_at, 1, 19), '\d{4}-\d{2}-\d{2}')
-                THEN try_strptime(substr(published_at, 1, 19), '%Y-%m-%d') END AS ts
+         CASE WHEN regexp_full_match(substr(published_at, 1, 19), '(\d{4}-\d{2}-\d{2}|\d{8})([T ]\d{2}:\d{2}(:\d{2})?)?')
+                THEN TRY_CAST(regexp_replace(substr(published_at, 1, 19), '^(\d{4})(\d{2})(\d{2})', '\1-\2-\3') AS TIMESTAMP) END AS ts
   FROM raw_articles
 ),
 checks AS (

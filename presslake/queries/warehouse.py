@@ -15,7 +15,7 @@ from presslake.operators import serving as sv
 from presslake.operators import warehouse as wh
 from presslake.operators.enrich import enrich_articles
 from presslake.operators.silver import first_per_key, silver_transform
-from presslake.queries.articles import DEFAULT_AS_OF, enriched, silver
+from presslake.queries.articles import DEFAULT_AS_OF, enriched, silver, trend_input
 from presslake.session import materialize, read_table, run_dir
 from presslake.sources.versions import VersionedTable
 
@@ -91,7 +91,7 @@ def gold_snapshots(spark, tables_dir):
 
 
 def trends_json(spark, tables_dir):
-    t = gd.news_trends(silver(spark, tables_dir, stored=True), DEFAULT_AS_OF)
+    t = gd.news_trends(trend_input(spark, tables_dir), DEFAULT_AS_OF)
     return t.select(
         "category", F.to_json("sample_titles").alias("sample_titles_json"), F.to_json("sources").alias("sources_json")
     )
@@ -109,8 +109,9 @@ def v_language_distribution(spark, tables_dir):
 
 def warehouse_load(spark, tables_dir):
     w = stored_warehouse(spark, tables_dir, "warehouse_load")
-    gold = gd.gold_tables(silver(spark, tables_dir, stored=True), DEFAULT_AS_OF)
-    return wh.load_batch(w, enriched(spark, tables_dir, stored=True), DEFAULT_AS_OF, gold=gold)
+    articles = silver(spark, tables_dir, stored=True)
+    gold = gd.gold_tables(articles, DEFAULT_AS_OF)
+    return wh.load_batch(w, enrich_articles(articles, DEFAULT_AS_OF), DEFAULT_AS_OF, gold=gold)
 
 
 def warehouse_replay_batches(spark, tables_dir):

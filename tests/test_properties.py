@@ -1,6 +1,7 @@
 """Properties: results do not depend on partitioning; cleaning keeps its promises on odd text."""
 
-import brute as B
+import datetime as dt
+
 from helpers import tables
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -29,17 +30,28 @@ def test_cleaning_leaves_single_spaces_and_is_stable(spark, texts):
         assert row["lang"] in {"ar", "en", "fr", "unknown", texts[row["i"]]}
 
 
+ISO = "%Y-%m-%dT%H:%M:%S"
+# How a date may be written, and what of it is left then.
+FORMS = [
+    ("%d/%m/%Y", "%Y-%m-%dT00:00:00"),
+    ("%d/%m/%Y %H:%M", "%Y-%m-%dT%H:%M:00"),
+    ("%B %d, %Y", "%Y-%m-%dT00:00:00"),
+    ("%Y-%m-%d %H:%M:%S", ISO),
+    (ISO, ISO),
+    (ISO + "Z", ISO),
+    (ISO + "+01:00", ISO),
+    (ISO + "-0530", ISO),
+    ("  %d/%m/%Y ", "%Y-%m-%dT00:00:00"),
+    ("%Y%m%d", "%Y%m%d"),  # not a form that is rewritten
+]
+
+
 @settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.one_of(
-    st.dates().map(lambda d: d.strftime("%d/%m/%Y")),
-    st.datetimes().map(lambda d: d.strftime("%Y-%m-%dT%H:%M:%S")),
-    st.datetimes().map(lambda d: d.strftime("%Y-%m-%d %H:%M:%S") + "+01:00"),
-    st.text(max_size=12),
-), min_size=1, max_size=20))
-def test_date_normalisation_matches_plain_rules(spark, values):
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
-    for row in df.select("i", normalize_date("v").alias("n")).collect():
-        assert row["n"] == B.norm_date(values[row["i"]]), values[row["i"]]
+@given(st.lists(st.tuples(st.datetimes(dt.datetime(1000, 1, 1)), st.sampled_from(FORMS)), min_size=1, max_size=20))
+def test_every_written_form_of_a_date_gives_its_iso_text(spark, dates):
+    texts = [(when.strftime(form), when.strftime(left)) for when, (form, left) in dates]
+    for row in spark.createDataFrame(texts, "v string, want string").select("*", normalize_date("v").alias("n")).collect():
+        assert row["n"] == row["want"], row["v"]
 
 
 def test_results_do_not_depend_on_partitioning(spark):

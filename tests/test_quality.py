@@ -5,8 +5,13 @@ from collections import Counter, defaultdict
 import brute as B
 import pytest
 from helpers import as_dicts, raw_rows, tables
+from pyspark.sql import functions as F
 
+from presslake.functions.checks import date_not_future_check
+from presslake.operators.quality import row_verdicts
 from presslake.queries import quality as Q
+from presslake.queries.articles import DEFAULT_AS_OF
+from presslake.session import read_table
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -101,3 +106,42 @@ def test_source_health(spark, data):
         assert g["kept"] == sum(r["seq"] in kept for r in rs)
         assert g["duplicates"] == sum(r["seq"] in valid_seqs and r["seq"] not in kept for r in rs)
         assert g["title_rejects"] + g["content_rejects"] == sum(r["seq"] not in valid_seqs for r in rs)
+
+
+@pytest.mark.parametrize(
+    ("text", "message"),
+    [
+        (None, None),
+        ("", None),
+        ("2026-05-06", None),
+        ("20260506", None),
+        ("2026-05-06T10:00", None),
+        ("2026-05-06 10:00:00", None),
+        ("20260506 10:00", None),
+        ("2026-05-06T10:00:00+01:00", None),
+        ("2026-05-06T10:00:00.123456Z", None),
+        ("2026-07-01", None),
+        ("2026-07-01T00:00:01", "FUTURE_DATE: "),
+        ("20260702", "FUTURE_DATE: "),
+        ("2026-06-31", "INVALID_DATE_FORMAT: "),
+        ("20261301", "INVALID_DATE_FORMAT: "),
+        ("2026-05-06  10:00", "INVALID_DATE_FORMAT: "),
+        ("2026-05-06T25:00", "INVALID_DATE_FORMAT: "),
+        ("2026-05-06T10", "INVALID_DATE_FORMAT: "),
+        ("2026-05-06Z", "INVALID_DATE_FORMAT: "),
+        (" 2026-05-06", "INVALID_DATE_FORMAT: "),
+        ("06/05/2026", "INVALID_DATE_FORMAT: "),
+        ("hier", "INVALID_DATE_FORMAT: "),
+    ],
+)
+def test_every_valid_date_form_passes(spark, text, message):
+    rows = spark.createDataFrame([(text,)], "published_at string")
+    found = rows.select(date_not_future_check(F.lit("2026-07-01").cast("timestamp"))).first()[0]
+    assert found == (message and message + text)
+
+
+def test_no_article_text_goes_through_the_duplicate_join(spark):
+    raw = read_table(spark, tables("sf0.001"), "raw_articles")
+    verdicts = row_verdicts(raw, DEFAULT_AS_OF)
+    assert "content" not in verdicts.columns
+    assert verdicts.where("length(title) > 60").isEmpty()

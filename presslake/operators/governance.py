@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from presslake.operators.silver import as_of_col
-from presslake.session import run_dir
+from presslake.session import read_stored, run_dir
 
 FINISHED = ["success", "failed"]
 ERROR_CHARS = 500
@@ -280,10 +280,8 @@ class Journal:
         self.spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{self.root}/{table}")
 
     def _next_event(self) -> int:
-        try:
-            return int(self.spark.read.parquet(f"{self.root}/run_events").select(F.max("event_id")).first()[0]) + 1
-        except Exception:
-            return 1
+        stored = read_stored(self.spark, f"{self.root}/run_events")
+        return 1 if stored is None else (stored.select(F.max("event_id")).first()[0] or 0) + 1
 
     def event(self, run_id: str, dag_id: str, status: str, when, articles_in=None, articles_out=None, notes=None, error=None):
         row = (self._next_event(), run_id, dag_id, when, status, articles_in, articles_out, notes, error)

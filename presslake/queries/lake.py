@@ -53,12 +53,19 @@ def lake_inventory(spark, tables_dir):
 
 
 def scan_articles(spark, tables_dir):
-    e = enriched(spark, tables_dir)
+    """Enriched articles written as Parquet and as JSON, each read by its path and queried as ``articles``.
+
+    Returns the rows on which both agree, which is all of them as long as neither format loses anything.
+    """
+    e = enriched(spark, tables_dir, stored=True)
     base = run_dir(spark, "articles")
     lake.write_enriched(e, f"{base}/enriched.parquet")
-    lake.read_articles(spark, f"{base}/enriched.parquet")
-    spark.table("articles").withColumn("source", F.col(lake.SOURCE_TEXT)).createOrReplaceTempView("articles")
-    return spark.sql("SELECT seq, article_id, source, word_count FROM articles")
+    lake.write_json(e, f"{base}/enriched")
+    found = []
+    for path in (f"{base}/enriched.parquet", f"{base}/enriched"):
+        lake.read_articles(spark, path, schema=e.schema)
+        found.append(spark.sql("SELECT seq, article_id, source, word_count FROM articles"))
+    return found[0].intersectAll(found[1])
 
 
 def sink_json(spark, tables_dir):

@@ -6,8 +6,9 @@ import re
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -63,3 +64,11 @@ def materialize(df, job: str):
     path = run_dir(spark, job)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def observed(observation: Observation, name: str) -> int:
+    """A count that a finished write took on its way; 0 where Spark saw that there was nothing to write."""
+    try:
+        return int(observation.get[name])
+    except Py4JJavaError:  # an empty input leaves a plan without the observation, and so an empty row
+        return 0

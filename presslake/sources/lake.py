@@ -138,7 +138,7 @@ def read_enriched(spark: SparkSession, path: str) -> DataFrame:
 def read_articles(spark: SparkSession, path: str, view: str = "articles", schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet dataset (path ending .parquet) or JSON otherwise, and expose it as a view."""
     if path.rstrip("/").endswith(".parquet"):
-        df = spark.read.parquet(path)
+        df = read_enriched(spark, path)
     else:
         reader = spark.read.option("mode", "PERMISSIVE")
         df = reader.schema(schema).json(path) if schema is not None else reader.json(path)

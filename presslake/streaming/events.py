@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from presslake.functions.text import non_empty
 from presslake.operators.silver import as_of_col
 from presslake.schemas import EVENT_VALUE, RAW_FIELDS, TOPIC_RECORD
+from presslake.session import observed
 
 TOPIC = "news-articles-raw"
 MODE = "streaming"
@@ -59,7 +60,7 @@ def publish(events: DataFrame, topic: str = TOPIC, path: str | None = None, serv
         if path is None:
             raise ValueError("a topic folder is needed when no broker is given")
         counted.withColumn("topic", F.lit(topic)).write.mode("append").parquet(path)
-    return int(obs.get["sent"])
+    return observed(obs, "sent")
 
 
 def read_topic(spark: SparkSession, path: str | None = None, servers: str | None = None, topic: str = TOPIC,

@@ -7,9 +7,12 @@ from helpers import as_dicts, raw_rows, tables
 
 from presslake.operators import langmodel as lm
 from presslake.operators import silver as sv
+from presslake.operators import warehouse as wh
+from presslake.plans import pipeline as plans
 from presslake.queries import approx as P
 from presslake.queries import articles as A
 from presslake.queries import jobs as J
+from presslake.queries import lake as L
 from presslake.queries import quality as Q
 
 
@@ -100,3 +103,38 @@ def test_hourly_run_counts(spark):
     assert out["extracted"] == out["published"] > 0
     assert 0 <= out["loaded"] <= out["silver"] <= out["extracted"]
     assert out["warn"] == (out["quality_score"] < 70)
+
+
+def test_every_stage_logs_the_rows_it_wrote_and_the_catalog_has_them(spark):
+    folder = tables("sf0.001")
+    run = J._seeded_run(spark, folder, "test_run")
+    out = plans.medallion(run, A.raw(spark, folder))
+    logged = {r["layer"]: r["record_count"] for r in run.journal.lineage_log().collect()}
+    gold = {r["table_name"]: r["row_count"] for r in as_dicts(J.gold_all(spark, folder))}
+    assert (logged["raw"], logged["bronze"]) == (out["raw"], out["raw"])
+    assert (logged["silver"], logged["enriched"], logged["quality"]) == (out["silver"],) * 3
+    assert logged["gold"] == sum(gold.values())
+    catalog = {r["dataset_id"]: r["record_count"] for r in plans.refresh_catalog(run).collect()}
+    assert catalog == {
+        "bronze_articles": out["raw"],
+        "silver_articles": out["silver"],
+        **{f"gold_{t}": gold[t] for t in ("articles_per_source", "top_keywords", "news_trends")},
+    }
+    times = [r["event_time"] for r in run.journal.events().orderBy("event_id").collect()]
+    assert len(times) == 2 and times[0] < times[1]
+
+
+def test_an_empty_batch_is_a_successful_run(spark):
+    folder = tables("sf0.001")
+    run = J._seeded_run(spark, folder, "test_empty")
+    before = run.warehouse.count(wh.FACT)
+    out = plans.medallion(run, A.raw(spark, folder).limit(0))
+    assert (out["raw"], out["silver"], out["quality_score"], out["status"]) == (0, 0, 0.0, "success")
+    assert run.warehouse.count(wh.FACT) == before
+
+
+def test_both_formats_hold_every_enriched_article(spark):
+    for name in ("sf0.01", "odd"):
+        silver = B.dedup(B.silver_rows(raw_rows(name)))
+        got = {r["seq"]: (r["article_id"], r["source"]) for r in as_dicts(L.scan_articles(spark, tables(name)))}
+        assert got == {r["seq"]: (r["article_id"], r["source"]) for r in silver}

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from presslake.session import materialize
 
@@ -27,7 +28,8 @@ PIECES = (
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
     rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
-KNOWN_PIECES = 1 << 18
+KNOWN_PIECES = 1 << 19
+WAYS = 4  # known pieces that share a slot
 NO_MERGE = 1 << 16  # above all ranks
 EMPTY = 1 << 40  # a slot without a pair
 TOKEN, EDGE = 1 << 42, 1 << 20  # see _fold; no table has a place EDGE
@@ -134,29 +136,35 @@ class BytePairs:
         return self.spark.createDataFrame(pa.table({"tables": row})).scalar()
 
     def known_pieces(self, texts: DataFrame, count: int = KNOWN_PIECES) -> dict:
-        """The most frequent pieces of all texts and their ids, by slot; a slot keeps its most frequent piece."""
+        """The most frequent pieces of all texts and their ids: each slot keeps its ``WAYS`` most frequent ones in turn."""
         pieces = texts.select(F.explode(F.regexp_extract_all("text", F.lit(PIECES), F.lit(0))).alias("piece"))
-        slot = F.pmod(F.xxhash64("piece"), F.lit(count)).cast("int").alias("slot")
-        counted = pieces.groupBy("piece").count().where("count > 1").groupBy(slot)
-        best = counted.agg(F.max_by("piece", F.struct("count", "piece")).alias("piece"))
-        best = materialize(best, "frequent_pieces").withColumn("t", self._shared(self.tables))
-        best = best.select("slot", "piece", F.get(F.transform(F.array("t"), lambda t: _fold(F.col("piece"), t)), F.lit(0)).alias("ids"))
-        found = best.toArrow()  # at most one a slot
+        slot = F.pmod(F.xxhash64("piece"), F.lit(count // WAYS)).cast("int")
+        counted = pieces.groupBy("piece").count().where("count > 1").withColumn("slot", slot)
+        place = F.row_number().over(Window.partitionBy("slot").orderBy(F.col("count").desc(), "piece"))
+        best = counted.withColumn("place", place).where(F.col("place") <= WAYS)
+        best = materialize(best.select("piece", (F.col("slot") * WAYS + F.col("place") - 1).alias("at")), "frequent_pieces")
+        best = best.withColumn("t", self._shared(self.tables))
+        best = best.select("at", "piece", F.get(F.transform(F.array("t"), lambda t: _fold(F.col("piece"), t)), F.lit(0)).alias("ids"))
+        found = best.toArrow()  # at most ``count``
         rows = np.full(count, -1)
-        rows[found["slot"].to_numpy()] = np.arange(len(found))
+        rows[found["at"].to_numpy()] = np.arange(len(found))
         rows = pa.array(rows, mask=rows < 0)
         return {"pieces": found["piece"].combine_chunks().take(rows), "known": found["ids"].combine_chunks().take(rows)}
 
     def encode(self, documents: DataFrame, known: dict) -> DataFrame:
         """``documents`` with ``ids``, the token ids of each whole text as one character each; none for a null text."""
-        slots = len(known["pieces"])
+        slots = len(known["pieces"]) // WAYS
 
         def all_pieces(t: Column) -> Column:
             def one(piece: Column) -> Column:
-                def look(slot: Column) -> Column:
-                    return F.when(_get(t["pieces"], slot) == piece, _get(t["known"], slot)).otherwise(_fold(piece, t))
-
-                return F.get(F.transform(F.array(F.pmod(F.xxhash64(piece), F.lit(slots)).cast("int")), look), F.lit(0))
+                def look(at: Column) -> Column:
+                    found = F
+                    for way in range(WAYS):
+                        found = found.when(_get(t["pieces"], at + way) == piece, _get(t["known"], at + way))
+                    return found.otherwise(_fold(piece, t))
+
+                at = F.pmod(F.xxhash64(piece), F.lit(slots)).cast("int") * WAYS
+                return F.get(F.transform(F.array(at), look), F.lit(0))
 
             return F.array_join(F.transform(F.regexp_extract_all("text", F.lit(PIECES), F.lit(0)), one), "")
 

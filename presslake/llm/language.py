@@ -155,11 +155,12 @@ def group_evidence(evidence: np.ndarray, data: np.ndarray, first: np.ndarray, la
     return out
 
 
-def train(texts: list[str], languages: list[str], seed: int = 3) -> LanguageField:
+def train(texts: list[str], languages: list[str], seed: int = 3, fit_texts: int = 400) -> LanguageField:
     """Learn from texts with one known language each.
 
     Evidence comes from one half of the texts while weights and transitions are fitted to sequences
     spliced from pieces of the other half, in which languages switch; the final evidence uses all texts.
+    The sequences come from the first ``fit_texts`` texts of that half with 24 words or more.
     """
     names = sorted(set(languages))
     size = len(names)
@@ -173,7 +174,7 @@ def train(texts: list[str], languages: list[str], seed: int = 3) -> LanguageFiel
     held = _evidence(counts[0])
     rng, sequences, answers = np.random.default_rng(seed), [], []
     usable = [i for i in range(1, len(spans), 2) if len(spans[i][1]) >= 24]
-    pieces = {i: group_evidence(held, spans[i][5], spans[i][3], spans[i][4]) for i in usable[:400]}
+    pieces = {i: group_evidence(held, spans[i][5], spans[i][3], spans[i][4]) for i in usable[:fit_texts]}
     for _ in range(400 if pieces else 0):
         parts = rng.choice(list(pieces), 3)
         at = [int(rng.integers(0, len(pieces[i]) - 23)) for i in parts]
@@ -211,10 +212,11 @@ def _fit(field: LanguageField, x: np.ndarray, y: np.ndarray, steps: int = 120) -
         field.transitions += rate * (observed - pairs.sum(axis=(0, 1))) / y.size
 
 
-def train_language(documents: DataFrame, max_texts: int = 400) -> LanguageField | None:
+def train_language(documents: DataFrame, max_texts: int = 400, fit_texts: int = 400) -> LanguageField | None:
     """A field from at most ``max_texts`` texts of each ``lang``, the first by the hash of their id.
 
-    Rows with a null text or language teach nothing; without any other row there is no model.
+    All of them give evidence, and ``fit_texts`` of them fit the few weights and transitions. Rows with a null
+    text or language teach nothing; without any other row there is no model.
     """
     rows = documents.where("text is not null and lang is not null")
     names = [r["lang"] for r in rows.select("lang").distinct().orderBy("lang").collect()]  # one row a language
@@ -226,7 +228,7 @@ def train_language(documents: DataFrame, max_texts: int = 400) -> LanguageField
         chosen = part if chosen is None else chosen.union(part)
     found = rows.join(F.broadcast(chosen.distinct()), "doc_id").select("doc_id", "lang", "text")
     found = found.orderBy(F.xxhash64("doc_id"), "doc_id", "lang", "text").toPandas()
-    return train(found["text"].tolist(), found["lang"].tolist())
+    return train(found["text"].tolist(), found["lang"].tolist(), fit_texts=fit_texts)
 
 
 def detect_languages(documents: DataFrame, model: LanguageField | None) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.window import Window
 
 from presslake.llm.words import Grams, WordCache, word_spans
 
@@ -135,7 +136,7 @@ class AttentionGRU:
         """The score of each whole text; without words, that of a window without evidence."""
         scores = np.zeros(len(texts))
         for row, hashes, offsets, first, last, data in word_spans(texts):
-            values = cache.rows(hashes, first, last, data)
+            values = padded(cache.rows(hashes, first, last, data))
             at, size, text = windows(offsets)
             logits = np.full(len(at), -np.inf, np.float32)
             for i in range(0, len(at), 4096):
@@ -156,12 +157,16 @@ def windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return offsets[text] + place, np.minimum(words[text] - place, WINDOW), text
 
 
+def padded(values: np.ndarray) -> np.ndarray:
+    """Word inputs with a row of zeros after them, which fills windows beyond their words."""
+    return np.concatenate([values, np.zeros((1, values.shape[1]), np.float32)])
+
+
 def window_inputs(values: np.ndarray, at: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Inputs as (time, windows, features), zero beyond a window's words, and the mask of its words."""
+    """Inputs of windows over padded word inputs as (time, windows, features), and the mask of their words."""
     steps = np.arange(WINDOW)[:, None]
     real = steps < size
-    padded = np.concatenate([values, np.zeros((1, values.shape[1]), np.float32)])
-    return padded[np.where(real, at + steps, len(values))], real | (steps == 0)
+    return values[np.where(real, at + steps, len(values) - 1)], real | (steps == 0)
 
 
 def train(texts: list[str | None], toxic: list[int], rounds: int = 8, seed: int = 7) -> AttentionGRU:
@@ -174,8 +179,8 @@ def train(texts: list[str | None], toxic: list[int], rounds: int = 8, seed: int
     labels = np.asarray(toxic, np.int64)
     half = np.arange(len(labels)) % 2
     counts = np.zeros((2, 2, SLOTS), np.float32)
-    spans = [next(word_spans(pa.array([t], pa.string()))) for t in texts]
-    for i, (_, hashes, _, first, last, data) in enumerate(spans):
+    spans = lambda: (next(word_spans(pa.array([t], pa.string()))) for t in texts)  # made twice, so that none is kept
+    for i, (_, hashes, _, first, last, data) in enumerate(spans()):
         _, at = np.unique(hashes, return_index=True)
         counts[half[i], labels[i], np.unique(_features(data, first[at], last[at])[0])] += 1
     number = np.array([[np.sum((half == h) & (labels == y)) for y in (0, 1)] for h in (0, 1)])
@@ -185,15 +190,20 @@ def train(texts: list[str | None], toxic: list[int], rounds: int = 8, seed: int
         WordCache(INPUTS, word_inputs(_log_odds(counts[1 - h, 1], counts[1 - h, 0], number[1 - h, 1], number[1 - h, 0])))
         for h in (0, 1)
     ]
-    parts, owners = [], []
-    for i, (_, hashes, offsets, first, last, data) in enumerate(spans):
-        at, size, _ = windows(offsets)
-        parts.append(window_inputs(caches[half[i]].rows(hashes, first, last, data), at, size))
-        owners += [i] * len(at)
-    if not parts:
+    if not len(texts):
         return model
-    x, real = np.concatenate([a for a, _ in parts], axis=1), np.concatenate([b for _, b in parts], axis=1)
-    owner = np.array(owners)
+    values, places, owners, used = [], [], [], 0
+    for i, (_, hashes, offsets, first, last, data) in enumerate(spans()):
+        at, size, _ = windows(offsets)
+        values.append(caches[half[i]].rows(hashes, first, last, data))
+        places.append(np.stack([at + used, size]))
+        owners.append(np.full(len(at), i))
+        used += len(hashes)
+    del caches
+    # Only the words' inputs are held; windows, which overlap, are laid out a few thousand at a time.
+    values, places, owner = padded(np.concatenate(values)), np.concatenate(places, axis=1), np.concatenate(owners)
+    inputs = lambda chosen: window_inputs(values, *places[:, chosen])
+    blocks = [slice(i, i + 4096) for i in range(0, len(owner), 4096)]
     rng, step = np.random.default_rng(seed), 0
     first_moment = {k: np.zeros_like(v) for k, v in model.p.items()}
     second_moment = {k: np.zeros_like(v) for k, v in model.p.items()}
@@ -201,9 +211,9 @@ def train(texts: list[str | None], toxic: list[int], rounds: int = 8, seed: int
     for turn in range(rounds):
         positive = np.flatnonzero(labels[owner] == 1)
         if turn:
-            logit = np.concatenate([model.forward(x[:, i : i + 4096], real[:, i : i + 4096])[0] for i in range(0, len(owner), 4096)])
+            logit = np.concatenate([model.forward(*inputs(b))[0] for b in blocks])
         else:
-            logit = x[:, :, 0].max(axis=0)  # nothing is learned yet: the windows with the strongest evidence
+            logit = np.concatenate([inputs(b)[0][:, :, 0].max(axis=0) for b in blocks])  # nothing is learned yet: the windows with the strongest evidence
         order = positive[np.lexsort((-logit[positive], owner[positive]))]
         positive = order[np.r_[True, np.diff(owner[order]) > 0]] if len(order) else order
         hard = clean[np.argsort(-logit[clean])[: 4 * len(positive) + 64]]
@@ -213,7 +223,7 @@ def train(texts: list[str | None], toxic: list[int], rounds: int = 8, seed: int
             for i in range(0, len(chosen), 256):
                 part = chosen[i : i + 256]
                 step += 1
-                for k, g in model.gradients(x[:, part], real[:, part], labels[owner[part]]).items():
+                for k, g in model.gradients(*inputs(part), labels[owner[part]]).items():
                     first_moment[k] += 0.1 * (g - first_moment[k])
                     second_moment[k] += 0.01 * (g * g - second_moment[k])
                     size = np.sqrt(second_moment[k] / (1 - 0.99**step)) + 1e-7
@@ -221,10 +231,10 @@ def train(texts: list[str | None], toxic: list[int], rounds: int = 8, seed: int
     return model
 
 
-def train_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = 4000) -> AttentionGRU:
+def train_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = 4000, max_chars: int = 1 << 24) -> AttentionGRU:
     """A model from at most ``max_texts`` labelled texts, the first by the hash of their id.
 
-    Toxic texts fill up to half of them. Null texts and labels other than 0 and 1 teach nothing.
+    Toxic texts fill up to half of them. Texts after the first ``max_chars`` characters are left out. Null texts and labels other than 0 and 1 teach nothing.
     """
     marked = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64("doc_id")
@@ -232,7 +242,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = 400
     clean = marked.where("toxic = 0").orderBy(order, "doc_id").limit(max_texts // 2)
     texts = documents.where("text is not null").select("doc_id", "text")
     rows = texts.join(F.broadcast(toxic.union(clean)), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    found = rows.orderBy(order, "doc_id").toPandas()
+    held = F.sum(F.length("text")).over(Window.orderBy(order, "doc_id"))  # over at most max_texts rows
+    found = rows.withColumn("held", held).where(F.col("held") <= max_chars).orderBy(order, "doc_id").toPandas()
     return train(found["text"].tolist(), found["toxic"].tolist())
 
 

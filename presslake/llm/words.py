@@ -13,6 +13,8 @@ import pyarrow as pa
 
 # Bytes of text hashed at once; one longer text is still hashed whole, on its own.
 BLOCK_BYTES = 1 << 21
+# Words whose features are computed at once.
+NEW_WORDS = 1 << 15
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -132,7 +134,9 @@ class WordCache:
         if len(new):
             words, at, word_of = np.unique(hashes[new], return_index=True, return_inverse=True)
             at = new[at]
-            made = self.make(data, first[at], last[at])
+            # A part of the words at a time, because the runs of characters in a word outweigh it many times.
+            parts = [at[i : i + NEW_WORDS] for i in range(0, len(at), NEW_WORDS)]
+            made = np.concatenate([self.make(data, first[p], last[p]) for p in parts])
             out[new] = made[word_of]
             self.words[slots[at]], self.values[slots[at]] = words, made
         return out

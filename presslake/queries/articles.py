@@ -12,6 +12,8 @@ from pyspark.sql.window import Window
 
 from presslake.functions import dates as dts
 from presslake.functions import text as tx
+from presslake.operators import categories as cat
+from presslake.operators import corrections as co
 from presslake.operators import enrich as en
 from presslake.operators import gold as gd
 from presslake.operators import incremental as inc
@@ -19,6 +21,8 @@ from presslake.operators import matching as mt
 from presslake.operators import related as rel
 from presslake.operators import silver as sv
 from presslake.session import materialize, read_table, run_dir
+from presslake.sources import lake
+from presslake.sources.versions import VersionedTable
 
 # The run clock used when a caller gives none: the end of the article period.
 DEFAULT_AS_OF = "2026-07-01T00:00:00"
@@ -124,8 +128,6 @@ def long_form_flag(spark, tables_dir):
 
 def enrich_articles(spark, tables_dir):
     """Enriched articles, written as Parquet partitioned by publication year, month and source."""
-    from presslake.sources import lake
-
     rows = enriched(spark, tables_dir, stored=True)
     lake.write_enriched(rows, run_dir(spark, "enriched_articles"))
     return rows.select(
@@ -316,3 +318,32 @@ def gold_incremental(spark, tables_dir):
         part = groups.where(F.col("group") == number)
         gold.update(rows.join(F.broadcast(part), F.col("batch_id").eqNullSafe(F.col("_batch")), "left_semi"))
     return gold.counts()
+
+
+def article_aliases(spark, tables_dir):
+    """Every article's address and the main id of that page; silver is stored with the main articles only."""
+    articles = silver(spark, tables_dir, stored=True)
+    aliases = materialize(co.article_aliases(articles), "article_aliases")
+    others = aliases.where("article_id != main_id").select("article_id")
+    VersionedTable(spark, run_dir(spark, "main_articles")).replace(articles.join(others, "article_id", "left_anti"))
+    return aliases
+
+
+def category_fill(spark, tables_dir):
+    """A category for every article, learned from the classified ones; silver is stored with the gaps filled."""
+    filled = materialize(cat.fill_categories(silver(spark, tables_dir, stored=True)), "predicted_categories")
+    category = F.when(F.col("category") == sv.DEFAULT_CATEGORY, F.col("predicted")).otherwise(F.col("category"))
+    VersionedTable(spark, run_dir(spark, "classified")).replace(filled.withColumn("category", category).drop("predicted", "held_out"))
+    return filled.select("seq", "predicted", "held_out")
+
+
+def withdraw_batches(spark, tables_dir):
+    """Take back the batches that failed the quality gate; silver and gold are stored without them."""
+    versions = sv.silver_transform(raw(spark, tables_dir), DEFAULT_AS_OF, keep=["batch_id"])
+    failed = co.failed_batches(read_table(spark, tables_dir, "quality_log"))
+    kept, changed = co.withdraw(materialize(versions, "article_versions"), failed)
+    base = run_dir(spark, "withdraw_batches")
+    stored = VersionedTable(spark, f"{base}/silver")
+    stored.replace(kept.drop("batch_id"))
+    lake.write_tables(gd.gold_tables(stored.read(), DEFAULT_AS_OF), f"{base}/gold")
+    return changed

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.operators import backfill as bf
+from presslake.operators import corrections as co
 from presslake.operators import gold as gd
 from presslake.operators import serving as sv
 from presslake.operators import warehouse as wh
@@ -191,3 +192,20 @@ def warehouse_backfill(spark, tables_dir):
     bf.fill_sources(VersionedTable(spark, f"{base}/{wh.DIM_SOURCE}", f"{folder}/wh_sources.parquet"), articles)
     facts = bf.fill_facts(VersionedTable(spark, f"{base}/{wh.FACT}", f"{folder}/wh_facts.parquet"), articles)
     return facts.select("article_id", "content_length", "language_id", "filled")
+
+
+def dim_source_attributes(spark, tables_dir):
+    """Country and language of each new source, taken from its first article."""
+    names = wh.source_names(enriched(spark, tables_dir))
+    return wh.new_members(read_table(spark, tables_dir, "wh_sources"), names, "source_id", "source_name")
+
+
+def merge_dimension_members(spark, tables_dir):
+    """Load the batch, then merge sources and categories that are stored under several spellings."""
+    w = stored_warehouse(spark, tables_dir, "merge_members")
+    wh.load_batch(w, enriched(spark, tables_dir, stored=True), DEFAULT_AS_OF)
+    facts = VersionedTable(spark, w.path("merged_facts"), w.path(wh.FACT))
+    parts = []
+    for table, prefix in ((wh.DIM_SOURCE, "source"), (wh.DIM_CATEGORY, "category")):
+        parts.append(co.merge_members(VersionedTable(spark, w.path(f"merged_{table}"), w.path(table)), facts, prefix))
+    return parts[0].unionByName(parts[1])

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StringType, StructType
 
+from presslake.llm.training import fit_in_task
 from presslake.llm.words import Grams, WordCache, word_spans
 
 SLOTS = 1 << 18  # of each group's table
@@ -227,8 +228,8 @@ def train_language(documents: DataFrame, max_texts: int = 400, fit_texts: int =
         part = rows.where(F.col("lang") == name).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
         chosen = part if chosen is None else chosen.union(part)
     found = rows.join(F.broadcast(chosen.distinct()), "doc_id").select("doc_id", "lang", "text")
-    found = found.orderBy(F.xxhash64("doc_id"), "doc_id", "lang", "text").toPandas()
-    return train(found["text"].tolist(), found["lang"].tolist(), fit_texts=fit_texts)
+    fit = lambda texts: train(texts["text"].tolist(), texts["lang"].tolist(), fit_texts=fit_texts)
+    return fit_in_task(found, [F.xxhash64("doc_id"), "doc_id", "lang", "text"], fit)
 
 
 def detect_languages(documents: DataFrame, model: LanguageField | None) -> DataFrame:

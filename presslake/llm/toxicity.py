@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
+from presslake.llm.training import fit_in_task
 from presslake.llm.words import Grams, WordCache, word_spans
 
 WINDOW, STEP = 48, 24
@@ -201,7 +202,8 @@ def train(texts: list[str | None], toxic: list[int], rounds: int = 8, seed: int
         used += len(hashes)
     del caches
     # Only the words' inputs are held; windows, which overlap, are laid out a few thousand at a time.
-    values, places, owner = padded(np.concatenate(values)), np.concatenate(places, axis=1), np.concatenate(owners)
+    values = np.concatenate([*values, np.zeros((1, INPUTS), np.float32)])
+    places, owner = np.concatenate(places, axis=1), np.concatenate(owners)
     inputs = lambda chosen: window_inputs(values, *places[:, chosen])
     blocks = [slice(i, i + 4096) for i in range(0, len(owner), 4096)]
     rng, step = np.random.default_rng(seed), 0
@@ -243,8 +245,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = 400
     texts = documents.where("text is not null").select("doc_id", "text")
     rows = texts.join(F.broadcast(toxic.union(clean)), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     held = F.sum(F.length("text")).over(Window.orderBy(order, "doc_id"))  # over at most max_texts rows
-    found = rows.withColumn("held", held).where(F.col("held") <= max_chars).orderBy(order, "doc_id").toPandas()
-    return train(found["text"].tolist(), found["toxic"].tolist())
+    rows = rows.withColumn("held", held).where(F.col("held") <= max_chars).drop("held")
+    return fit_in_task(rows, [order, "doc_id"], lambda found: train(found["text"].tolist(), found["toxic"].tolist()))
 
 
 def score_toxicity(documents: DataFrame, model: AttentionGRU) -> DataFrame:

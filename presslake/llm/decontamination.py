@@ -129,8 +129,9 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, min_common: float
     share of its last third; both must reach ``min_common``, which is above 0. ``cosine`` compares the benchmark's
     words in the passage with the item by TF-IDF. There is one row for each document and item, with
     the best passage's figures. Items are taken ``block`` at a time against all documents. Null texts and items without words
-    are found nowhere. Repeated rows count once.
+    are found nowhere, nor are items without an id. Repeated rows count once.
     """
+    benchmark = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text")
     size = benchmark.agg(F.count("*").alias("n")).first()["n"]
     blocks = max(-(-size // block), 1)
     number = F.pmod(F.xxhash64("item_id"), F.lit(blocks))

@@ -46,6 +46,11 @@ ASIDE_WORDS = {
     "promo", "promotion", "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "widget",
 }
+# Classes that mark a reader's comment or a notice even inside an article.
+NEVER_ARTICLE = {"comment", "comments", "comment-list", "comments-area", "user-comments", "reader-comments", "notice", "cookie-notice"}
+# "has-sidebar" says what stands beside an element, not what the element is.
+_BESIDE = re.compile(r"\b(?:has|no|with|without)[-_][a-z-_]+")
+_FORM_END = re.compile("</form", re.I)
 _CLOSED_BY = {
     "p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
     "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "body": {"head"},
@@ -79,6 +84,9 @@ def _is_aside(tag: str, attributes: str, open_tags: list[str]) -> bool | None:
     if tag in ("html", "body", "article", "main") or tag in HEADINGS or "=" not in attributes:
         return False
     names = [(name.lower(), (a or b or c).lower()) for name, a, b, c in _NAMES.findall(attributes)]
+    names = [(name, _BESIDE.sub("", value)) for name, value in names]
+    if any(name == "class" and not NEVER_ARTICLE.isdisjoint(value.split()) for name, value in names):
+        return True
     if any(name != "id" and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", value)) for name, value in names):
         return None if inside else True
     if any(name == "id" and value.strip() in ASIDE_WORDS for name, value in names):
@@ -86,6 +94,11 @@ def _is_aside(tag: str, attributes: str, open_tags: list[str]) -> bool | None:
     return False
 
 
+def _form_end(page: str, at: int) -> int:
+    end = _FORM_END.search(page, at)
+    return end.start() if end else len(page)
+
+
 def _drop_asides(elements: list[_Element], pieces: list[str], doubtful: list[int]) -> None:
     """Empty the doubtful elements that are mostly links, or have less than half the text per tag of what they stand in."""
     for i in doubtful:
@@ -176,7 +189,8 @@ def main_text(page: str | None) -> str:
                 if name not in INLINE:
                     break
         up = elements[stack[-1]]
-        aside = up.aside or _is_aside(tag, match[3] or match[6] or "", [elements[i].tag for i in stack])
+        around = tag == "form" and 2 * (_form_end(page, at) - at) > len(page)  # it encloses the page
+        aside = up.aside or not around and _is_aside(tag, match[3] or match[6] or "", [elements[i].tag for i in stack])
         if aside is None:
             doubtful.append(len(elements))
         elements.append(_Element(tag, stack[-1], len(pieces), bool(aside), up.link or tag == "a"))
@@ -207,8 +221,15 @@ def main_text(page: str | None) -> str:
         if above.density < whole.density:
             break
         best = elements[best].parent
-    chosen = elements[best]
-    return " ".join("".join(pieces[chosen.first : chosen.last]).split())
+    chosen = [elements[best]]
+    if elements[best].parent == body:  # an article may be laid out in several blocks side by side
+        chosen = [x for i, x in enumerate(elements) if i == best or x.parent == body and _as_good(x, elements[best], whole)]
+    return " ".join(" ".join("".join(pieces[x.first : x.last]) for x in chosen).split())
+
+
+def _as_good(block: _Element, best: _Element, whole: _Element) -> bool:
+    """Whether a block beside the densest one is as dense as the page and holds at least a quarter as much text."""
+    return not block.aside and block.tag not in INLINE and block.density >= whole.density and 4 * block.chars >= best.chars > 0
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

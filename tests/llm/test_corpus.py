@@ -127,6 +127,24 @@ def test_main_text_keeps_parts_named_after_their_topic():
     assert main_text(outside) == f"Search {text} {text}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='content has-sidebar'><p>{a}</p><p>{b}</p></div><div class='sidebar'>Other news</div>",
+        "<div class='no-sidebar'><p>{a}</p><p>{b}</p></div>",
+        "<form action='/'><div><p>{a}</p><p>{b}</p></div></form>",
+        "<div><p>{a}</p></div><div><div><p>{b}</p></div></div>",
+        "<article><p>{a}</p><p>{b}</p><section class='comments'><p>{a}</p></section><div class='notice'>{b}</div></article>",
+        "<div><p>{a}</p><p>{b}</p><form><p>Your name</p><input></form></div>",
+    ],
+)
+def test_main_text_of_common_layouts(layout):
+    a = "The first part of a made-up article, which is long enough to be read as text by anyone."
+    b = "The second part of it, which is just as long and has as much to say about the matter."
+    page = "<html><body><nav><a href='/'>Home</a></nav>" + layout.format(a=a, b=b) + "<footer>Footer</footer></body></html>"
+    assert main_text(page) == f"{a} {b}"
+
+
 def test_main_text_keeps_other_columns(spark):
     df = spark.createDataFrame([(1, "<p>x y</p>", "old"), (2, None, "old")], "page_id long, html string, text string")
     assert [tuple(r) for r in extract_main_text(df).orderBy("page_id").collect()] == [(1, "x y", 3), (2, "", 0)]

@@ -12,7 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id reachable) for every id in the links ``a``, ``b``.
 
     Each round hangs neighbours on the smallest id in sight, first those above a node, then those
-    below, until nothing moves. Rounds are written to the shared folder, so lineage stays short.
+    below, until nothing moves. Rounds are written to the shared folder, so lineage stays short. Both joins
+    shuffle: links are stored in few bytes each, but would take many times that in the memory of the driver.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges = materialize(edges, "links")
@@ -24,8 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
-        large = both.where("b > a").join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = both.where("b > a").join(least.hint("merge"), "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest.withColumnRenamed("a", "a_"), F.col("a") == F.col("a_"))
+        small = large.join(lowest.withColumnRenamed("a", "a_").hint("merge"), F.col("a") == F.col("a_"))
         small = small.select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
         edges = materialize(small.distinct(), "links")

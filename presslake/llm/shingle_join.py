@@ -159,13 +159,15 @@ def similar_documents(documents: DataFrame, share: int = 90, words: int = 3, blo
 
     once = texts.join(open_.withColumnRenamed("id", "doc_id"), "doc_id").dropDuplicates(["doc_id"])
     sets = materialize(once.mapInArrow(combine, "id long, shingles binary, keys array<long>"), "open_sets")
+    # Spark takes exploded keys and links for as small as the files they come from, and would send them to every
+    # executor by way of the driver; the hints have them shuffled instead.
     keys = sets.select("id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    near = keys.join(shared, "key").select(F.col("id").alias("a"), F.col("low").alias("b"))
+    near = keys.join(shared.hint("merge"), "key").select(F.col("id").alias("a"), F.col("low").alias("b"))
     clusters = materialize(connected_components(near), "clusters")
 
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    members = clusters.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    members = clusters.join(sizes.hint("merge"), "component").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != F.col("own")) | (F.col("blocks") == 1))
     members = members.withColumn("other", F.explode(others))
     members = members.select("id", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
@@ -179,6 +181,6 @@ def similar_documents(documents: DataFrame, share: int = 90, words: int = 3, blo
     pairs = members.join(sets.select("id", "shingles"), "id").groupBy("component", "x", "y").applyInPandas(verify, "a long, b long")
     linked = connected_components(pairs).withColumnRenamed("component", "lowest")
 
-    found = classes.join(linked, "id", "left").select("one", "two", F.coalesce("lowest", "id").alias("component_id"))
+    found = classes.join(linked.hint("merge"), "id", "left").select("one", "two", F.coalesce("lowest", "id").alias("component_id"))
     rows = described.select("doc_id", "n_shingles", "one", "two").join(found, ["one", "two"], "left")
     return rows.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

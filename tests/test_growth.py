@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from presslake.llm.shingle_join import similar_documents
+from presslake.operators.related import related_articles
 
 
 def plan(df, capsys) -> str:
@@ -18,3 +19,10 @@ def test_near_copies_shuffle_their_links(spark, capsys):
     groups = similar_documents(docs, share=80, words=5)
     assert "BroadcastHashJoin [id" not in plan(groups, capsys)
     assert groups.agg(F.count_distinct("component_id"), F.min("component_id")).first() == (1, 0)
+
+
+def test_related_articles_shuffle_their_keyword_lists(spark, capsys):
+    rows = [(i, f"s{i % 3}", 20000, ["alpha", "stone"]) for i in range(6)]
+    found = related_articles(spark.createDataFrame(rows, "seq long, source string, day int, keywords array<string>"), frequent=1)
+    assert not re.search(r"BroadcastHashJoin \[(keyword|combination)", plan(found, capsys))
+    assert found.where("seq = 0 and shared = 2").count() == 4

@@ -5,8 +5,11 @@ import re
 from pyspark.sql import functions as F
 
 from presslake.llm.shingle_join import similar_documents
+from presslake.operators import gold as gd
 from presslake.operators.related import related_articles
 
+ARTICLE = "seq long, article_id string, language string, title string, content string"
+
 
 def plan(df, capsys) -> str:
     capsys.readouterr()
@@ -14,6 +17,11 @@ def plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
+def articles(spark):
+    rows = [(1, "a", "en", "alpha", "river river alpha stone alpha river"), (2, "b", "en", "stone", "with"), (3, None, None, None, None)]
+    return spark.createDataFrame(rows, ARTICLE)
+
+
 def test_near_copies_shuffle_their_links(spark, capsys):
     docs = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(40 + i % 2))) for i in range(6)], "doc_id long, text string")
     groups = similar_documents(docs, share=80, words=5)
@@ -26,3 +34,10 @@ def test_related_articles_shuffle_their_keyword_lists(spark, capsys):
     found = related_articles(spark.createDataFrame(rows, "seq long, source string, day int, keywords array<string>"), frequent=1)
     assert not re.search(r"BroadcastHashJoin \[(keyword|combination)", plan(found, capsys))
     assert found.where("seq = 0 and shared = 2").count() == 4
+
+
+def test_article_keywords_are_counted_inside_their_row(spark, capsys):
+    tops = gd.article_top_keywords(articles(spark), 2)
+    assert not re.search("Aggregate|Exchange|Window|Sort ", plan(tops, capsys))
+    got = [tuple(r) for r in tops.select("seq", "rank", "keyword", "occurrences").orderBy("seq", "rank").collect()]
+    assert got == [(1, 1, "alpha", 3), (1, 2, "river", 3), (2, 1, "stone", 1)]

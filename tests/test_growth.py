@@ -41,3 +41,9 @@ def test_article_keywords_are_counted_inside_their_row(spark, capsys):
     assert not re.search("Aggregate|Exchange|Window|Sort ", plan(tops, capsys))
     got = [tuple(r) for r in tops.select("seq", "rank", "keyword", "occurrences").orderBy("seq", "rank").collect()]
     assert got == [(1, 1, "alpha", 3), (1, 2, "river", 3), (2, 1, "stone", 1)]
+
+
+def test_top_keywords_group_by_word_only(spark, capsys):
+    top = gd.top_keywords(articles(spark), n=2)
+    assert "keys=[article_id" not in plan(top, capsys)
+    assert [tuple(r) for r in top.collect()] == [("stone", 2), ("alpha", 1)]

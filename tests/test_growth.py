@@ -47,3 +47,9 @@ def test_top_keywords_group_by_word_only(spark, capsys):
     top = gd.top_keywords(articles(spark), n=2)
     assert "keys=[article_id" not in plan(top, capsys)
     assert [tuple(r) for r in top.collect()] == [("stone", 2), ("alpha", 1)]
+
+
+def test_top_keywords_per_language_group_by_language_and_word_only(spark, capsys):
+    top = gd.top_keywords_per_language(articles(spark), n=1)
+    assert "keys=[article_id" not in plan(top, capsys)
+    assert [(r["language"], r["keyword"], r["frequency"]) for r in top.collect()] == [("en", "stone", 2)]

@@ -1,5 +1,7 @@
 """Plans that decide whether a job still fits its tasks and its driver on large tables."""
 
+import json
+import os
 import re
 
 from pyspark.sql import functions as F
@@ -7,6 +9,9 @@ from pyspark.sql import functions as F
 from presslake.llm.shingle_join import similar_documents
 from presslake.operators import gold as gd
 from presslake.operators.related import related_articles
+from presslake.schemas import TOPIC_RECORD
+from presslake.streaming import events as ev
+from presslake.streaming import jobs as sj
 
 ARTICLE = "seq long, article_id string, language string, title string, content string"
 
@@ -53,3 +58,15 @@ def test_top_keywords_per_language_group_by_language_and_word_only(spark, capsys
     top = gd.top_keywords_per_language(articles(spark), n=1)
     assert "keys=[article_id" not in plan(top, capsys)
     assert [(r["language"], r["keyword"], r["frequency"]) for r in top.collect()] == [("en", "stone", 2)]
+
+
+def test_stream_lands_one_file_a_folder(spark, tmp_path):
+    for n in range(4):  # invented records, in as many files as a busy topic may hand over at once
+        record = (str(n), json.dumps({"source": "Le Matin", "url": f"u{n}"}), "t", 0, n)
+        df = spark.createDataFrame([record], "key string, value string, topic string, partition int, offset long")
+        df = df.withColumn("timestamp", F.timestamp_seconds(F.lit(86400))).select(*TOPIC_RECORD.names)
+        df.coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic")
+    sj.stream_to_bronze(ev.read_topic(spark, path=f"{tmp_path}/topic"), f"{tmp_path}/bronze", f"{tmp_path}/checkpoint")
+    folder = f"{tmp_path}/bronze/source_key=Le_Matin/day=1970-01-02"
+    assert len([f for f in os.listdir(folder) if f.startswith("part-")]) == 1
+    assert spark.read.json(folder).count() == 4

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from presslake.llm.shingle_join import similar_documents
 from presslake.operators import gold as gd
+from presslake.operators import silver as sv
 from presslake.operators.related import related_articles
-from presslake.schemas import TOPIC_RECORD
+from presslake.schemas import BRONZE_ROW, TOPIC_RECORD
 from presslake.streaming import events as ev
 from presslake.streaming import jobs as sj
 
@@ -27,6 +28,23 @@ def articles(spark):
     return spark.createDataFrame(rows, ARTICLE)
 
 
+def one_file(spark, rows=64):
+    """Raw articles as one task reads them; the texts are made up for the test."""
+    row = [F.lit(None).cast(f.dataType).alias(f.name) for f in BRONZE_ROW if f.name not in ("seq", "article_id", "title", "content")]
+    texts = [F.lit("A river title").alias("title"), F.repeat(F.lit("stone bridge "), F.lit(20)).alias("content")]
+    return spark.range(0, rows, 1, 1).select(F.col("id").alias("seq"), F.col("id").cast("string").alias("article_id"), *texts, *row)
+
+
+def test_one_file_is_cleaned_by_several_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        cleaned = sv.silver_transform(one_file(spark), "2026-07-01")
+        assert cleaned.select(F.spark_partition_id()).distinct().count() > 1
+        assert cleaned.count() == 64
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_near_copies_shuffle_their_links(spark, capsys):
     docs = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(40 + i % 2))) for i in range(6)], "doc_id long, text string")
     groups = similar_documents(docs, share=80, words=5)

@@ -45,6 +45,17 @@ def test_one_file_is_cleaned_by_several_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def deals_before_ranking(text: str) -> bool:
+    """Whether a plan deals rows to even tasks before it ranks the versions of each article."""
+    return "REBALANCE" in text.rpartition("WindowGroupLimit")[2]
+
+
+def test_top_keywords_rank_versions_in_even_tasks(spark, capsys):
+    top = gd.top_keywords(sv.silver_articles(one_file(spark), "2026-07-01"))
+    assert deals_before_ranking(plan(top, capsys))
+    assert [tuple(r) for r in top.collect()] == [("bridge", 64), ("river", 64), ("stone", 64), ("title", 64)]
+
+
 def test_near_copies_shuffle_their_links(spark, capsys):
     docs = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(40 + i % 2))) for i in range(6)], "doc_id long, text string")
     groups = similar_documents(docs, share=80, words=5)

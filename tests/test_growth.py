@@ -56,6 +56,12 @@ def test_top_keywords_rank_versions_in_even_tasks(spark, capsys):
     assert [tuple(r) for r in top.collect()] == [("bridge", 64), ("river", 64), ("stone", 64), ("title", 64)]
 
 
+def test_top_keywords_per_language_rank_versions_in_even_tasks(spark, capsys):
+    top = gd.top_keywords_per_language(sv.silver_articles(one_file(spark), "2026-07-01"), n=2)
+    assert deals_before_ranking(plan(top, capsys))
+    assert {(r["keyword"], r["frequency"], r["rank"]) for r in top.collect()} == {("bridge", 64, 1), ("river", 64, 2)}
+
+
 def test_near_copies_shuffle_their_links(spark, capsys):
     docs = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(40 + i % 2))) for i in range(6)], "doc_id long, text string")
     groups = similar_documents(docs, share=80, words=5)

@@ -1,26 +1,24 @@
-"""Byte-level byte-pair encoding and decoding with Spark's higher-order functions.
+"""Byte-level byte-pair encoding and decoding.
 
-A text is split by the tokenizer's pattern. Each piece starts as one token per byte, and a fold merges
-the neighbours of lowest rank until none are left that a rank knows. The most frequent pieces of the
-corpus are encoded once, up to a fixed number, and looked up from then on; all others are
-folded where they stand. Both ways give the same tokens, so the number only changes the speed.
+Spark splits each text by the tokenizer's pattern. The distinct pieces of up to a thousand texts are encoded
+once each: a piece starts as one token per byte, and the neighbours of lowest rank are merged until none are
+left that a rank knows. Their tokens are then laid out in the order of the pieces.
 
-Token ids travel as text with one character per id, which lets Spark join, hash and split them with
-its own string functions.
+Token ids travel as bytes, little-endian unsigned 32-bit integers one after another, as token files hold them.
 """
 
 from __future__ import annotations
 
 import base64
-from collections import defaultdict
+from array import array
+from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
-from presslake.session import materialize
+from pyspark.sql import types as T
 
 # The white space that \s stands for in the tokenizer's pattern, which Java's \s takes for ASCII only.
 _SPACE = "\\s\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
@@ -28,155 +26,110 @@ PIECES = (
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
     rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
-KNOWN_PIECES = 1 << 19
-WAYS = 4  # known pieces that share a slot
-NO_MERGE = 1 << 16  # above all ranks
-EMPTY = 1 << 40  # a slot without a pair
-TOKEN, EDGE = 1 << 42, 1 << 20  # see _fold; no table has a place EDGE
+ROWS = 1000  # texts encoded at a time, to keep a task's memory small
+Batches = Iterator[pa.RecordBatch]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Ranks of a file with one base64 token and its rank a line."""
     with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    if max(ranks.values()) >= 0xD800:
-        raise ValueError("ids must fit one character each")
-    return ranks
-
-
-def merge_tables(ranks: dict[bytes, int]) -> dict[str, np.ndarray]:
-    """The rank map as arrays: tokens a, b that merge have the slot ``shift[a] + b``, which holds 65536 a + their rank.
-
-    Each left token's partners are laid into the gaps that earlier ones left, so that no two pairs share a slot.
-    """
-    partners = defaultdict(list)
-    for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            a, b = ranks.get(token[:cut]), ranks.get(token[cut:])
-            if a is not None and b is not None:
-                partners[a].append((b, rank))
-    size = max(ranks.values()) + 1
-    shift, merged, free = np.zeros(size, np.int32), np.full(8 * size, EMPTY), np.ones(8 * size, bool)
-    start = 0
-    for a, members in sorted(partners.items(), key=lambda x: (-len(x[1]), x[0])):
-        right, rank = np.array(members).T
-        shift[a] = start = _first_gap(free, right, start if len(members) < 8 else 0)
-        free[start + right], merged[start + right] = False, 65536 * a + rank
-    return {"shift": shift, "merged": merged}
-
-
-def _first_gap(free: np.ndarray, places: np.ndarray, start: int) -> int:
-    """The first shift from ``start`` on, then from 0, at which all places are free."""
-    last = len(free) - int(places.max())
-    for low in [*range(start, last, 4096), *range(0, start, 4096)]:
-        fits = np.ones(min(4096, last - low), bool)
-        for place in places:
-            fits &= free[low + place : low + place + len(fits)]
-        if fits.any():
-            return low + int(fits.argmax())
-    raise ValueError("too many merges for the table")
-
-
-def _get(array: Column, index: Column) -> Column:
-    return F.get(array, index)
-
-
-def _fold(piece: Column, t: Column) -> Column:
-    """Token ids of one piece, as text, by merging its bytes pair by pair.
-
-    The fold's state is one array: an edge, the tokens with the rank of each neighbouring pair between them, and an edge.
-    Tokens are raised by TOKEN, so the least element is the rank to merge next, if any is left.
-    """
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+
+
+def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of one piece; the time grows with its length, not with the square of it."""
+    if piece in ranks:
+        return [ranks[piece]]
+    size = len(piece)
+    ends, starts = list(range(1, size + 1)), list(range(-1, size))  # of the token that starts or ends at a place
+    pairs = [(ranks[piece[i : i + 2]], i, i + 2) for i in range(size - 1) if piece[i : i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, end = heappop(pairs)
+        middle = ends[start]
+        if not 0 < middle < end or ends[middle] != end:
+            continue  # one of the two has been merged with another neighbour
+        ends[start], ends[middle], starts[end] = end, 0, start
+        for a, b in ((starts[start], end), (start, ends[end] if end < size else 0)):
+            if 0 <= a < b and piece[a:b] in ranks:
+                heappush(pairs, (ranks[piece[a:b]], a, b))
+    ids, start = [], 0
+    while start < size:
+        ids.append(ranks[piece[start : ends[start]]])
+        start = ends[start]
+    return ids
+
+
+def _short(batches: Batches) -> Batches:
+    return (batch.slice(row, ROWS) for batch in batches for row in range(0, len(batch), ROWS))
+
+
+def _joined(parts: pa.Array, cuts: np.ndarray) -> pa.Array:
+    """Parts from each cut to the next joined into one value. ``parts`` are large binaries just taken from others."""
+    ends = np.frombuffer(parts.buffers()[1], np.int64, len(parts) + 1) if len(parts) else np.zeros(1, np.int64)
+    data = parts.buffers()[2] if len(parts) else None
+    joined = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(ends[cuts]), data or pa.py_buffer(b"")])
+    return joined.cast(pa.binary())
+
+
+def _encoder(ranks: dict[bytes, int], kept: list[str]) -> Callable[[Batches], Batches]:
+    def encode(batches: Batches) -> Batches:
+        for batch in _short(batches):
+            lists = batch.column("_pieces")
+            coded = lists.flatten().dictionary_encode()
+            distinct = coded.dictionary.cast(pa.binary()).to_pylist()
+            ids = pa.array((array("I", merge_piece(p, ranks)).tobytes() for p in distinct), pa.large_binary())
+            cuts = lists.offsets.to_numpy()
+            joined = _joined(ids.take(coded.indices), cuts - cuts[0])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), joined], [*kept, "ids"])
+        pa.default_memory_pool().release_unused()  # the worker lives on and serves other stages
+
+    return encode
+
+
+def _decoder(ranks: dict[bytes, int], kept: list[str]) -> Callable[[Batches], Batches]:
+    def decode(batches: Batches) -> Batches:
+        contents = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            contents[rank] = token
+        contents = pa.array(contents, pa.large_binary())
+        for batch in _short(batches):
+            texts = batch.column("ids").to_pylist()
+            cuts = np.cumsum([0, *(len(t) // 4 for t in texts)])
+            parts = contents.take(pa.array(np.frombuffer(b"".join(texts), "<u4")))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), _joined(parts, cuts)], [*kept, "decoded"])
 
-    def merge(a: Column, b: Column) -> Column:  # the pair's rank, or null or more than any rank
-        return _get(t["merged"], _get(t["shift"], a) + b).bitwiseXOR(F.shiftleft(a, 16))
+    return decode
 
-    def step(state: Column, _: Column) -> Column:
-        def at(i: Column) -> Column:  # i: position, from 1, of the least element
-            rank = _get(state, i - 1)
-            between = F.array(merge(_get(state, i - 4) - TOKEN, rank), rank + TOKEN, merge(rank, _get(state, i + 2) - TOKEN))
-            joined = F.concat(F.slice(state, F.lit(1), i - 3), between, F.slice(state, i + 3, F.size(state)))
-            return F.when(rank < NO_MERGE, joined).otherwise(state)
 
-        return _get(F.transform(F.array(F.array_position(state, F.array_min(state)).cast("int")), at), F.lit(0))
+def _split(documents: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``documents`` with the pieces of each text in its place, and the names of the other columns."""
+    kept = [c for c in documents.columns if c not in ("text", "ids")]
+    pieces = F.coalesce(F.regexp_extract_all("text", F.lit(PIECES), F.lit(0)), F.array().cast("array<string>"))
+    return documents.select(*kept, pieces.alias("_pieces")), kept
 
-    def from_bytes(ids: Column) -> Column:
-        edge, none = F.lit(TOKEN + EDGE), F.lit(None).cast("long")
-        pairs = F.flatten(F.transform(ids, lambda b, i: F.array(merge(_get(ids, i - 1), b), b + TOKEN)))
-        return F.aggregate(F.slice(ids, 2, F.size(ids)), F.concat(F.array(edge), pairs, F.array(none, edge)), step)
 
-    letters = F.split(F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1"), "")  # one character a byte
-    ids = F.transform(letters, lambda c: _get(t["bytes"], F.ascii(c)))
-    folded = _get(F.transform(F.array(ids), from_bytes), F.lit(0))
-    tokens = F.filter(folded, lambda x: (x >= TOKEN) & (x < TOKEN + EDGE))
-    return F.array_join(F.transform(tokens, lambda x: _get(t["signs"], x - TOKEN)), "")
+def _schema(rows: DataFrame, kept: list[str], *added: str) -> T.StructType:
+    return T.StructType([rows.schema[c] for c in kept] + [T.StructField(name, T.BinaryType()) for name in added])
 
 
-def _one_row(values) -> pa.Array:
-    return pa.ListArray.from_arrays([0, len(values)], values if isinstance(values, pa.Array) else pa.array(values))
+def encode_texts(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``documents`` with ``ids``, the token ids of each whole ``text``, in its place; none for a null text."""
+    pieces, kept = _split(documents)
+    return pieces.mapInArrow(_encoder(ranks, kept), _schema(pieces, kept, "ids"))
 
 
-class BytePairs:
-    """Encoder and decoder for the ranks of one tokenizer.
+def decode_ids(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``tokens`` with ``decoded``, the bytes that their ``ids`` stand for."""
+    kept = [c for c in tokens.columns if c != "decoded"]
+    return tokens.mapInArrow(_decoder(ranks, kept), _schema(tokens, kept, "decoded"))
 
-    Tables of fixed size reach the tasks as the value of a scalar subquery: one row that Spark reads once.
-    """
 
-    def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
-        self.spark = spark
-        size = max(ranks.values()) + 1
-        tokens = [""] * size
-        for token, rank in ranks.items():
-            tokens[rank] = token.decode("latin-1")
-        self.tables = merge_tables(ranks) | {"bytes": [ranks[bytes([i])] for i in range(256)], "signs": list(map(chr, range(size)))}
-        self.contents = self._shared({"contents": tokens})
-
-    def _shared(self, tables: dict) -> Column:
-        row = pa.StructArray.from_arrays([_one_row(x) for x in tables.values()], names=list(tables))
-        return self.spark.createDataFrame(pa.table({"tables": row})).scalar()
-
-    def known_pieces(self, texts: DataFrame, count: int = KNOWN_PIECES) -> dict:
-        """The most frequent pieces of all texts and their ids: each slot keeps its ``WAYS`` most frequent ones in turn."""
-        pieces = texts.select(F.explode(F.regexp_extract_all("text", F.lit(PIECES), F.lit(0))).alias("piece"))
-        slot = F.pmod(F.xxhash64("piece"), F.lit(count // WAYS)).cast("int")
-        counted = pieces.groupBy("piece").count().where("count > 1").withColumn("slot", slot)
-        place = F.row_number().over(Window.partitionBy("slot").orderBy(F.col("count").desc(), "piece"))
-        best = counted.withColumn("place", place).where(F.col("place") <= WAYS)
-        best = materialize(best.select("piece", (F.col("slot") * WAYS + F.col("place") - 1).alias("at")), "frequent_pieces")
-        best = best.withColumn("t", self._shared(self.tables))
-        best = best.select("at", "piece", F.get(F.transform(F.array("t"), lambda t: _fold(F.col("piece"), t)), F.lit(0)).alias("ids"))
-        found = best.toArrow()  # at most ``count``
-        rows = np.full(count, -1)
-        rows[found["at"].to_numpy()] = np.arange(len(found))
-        rows = pa.array(rows, mask=rows < 0)
-        return {"pieces": found["piece"].combine_chunks().take(rows), "known": found["ids"].combine_chunks().take(rows)}
-
-    def encode(self, documents: DataFrame, known: dict) -> DataFrame:
-        """``documents`` with ``ids``, the token ids of each whole text as one character each; none for a null text."""
-        slots = len(known["pieces"]) // WAYS
-
-        def all_pieces(t: Column) -> Column:
-            def one(piece: Column) -> Column:
-                def look(at: Column) -> Column:
-                    found = F
-                    for way in range(WAYS):
-                        found = found.when(_get(t["pieces"], at + way) == piece, _get(t["known"], at + way))
-                    return found.otherwise(_fold(piece, t))
-
-                at = F.pmod(F.xxhash64(piece), F.lit(slots)).cast("int") * WAYS
-                return F.get(F.transform(F.array(at), look), F.lit(0))
-
-            return F.array_join(F.transform(F.regexp_extract_all("text", F.lit(PIECES), F.lit(0)), one), "")
-
-        ids = F.coalesce(F.get(F.transform(F.array("t"), all_pieces), F.lit(0)), F.lit("")).alias("ids")
-        kept = [F.col(c) for c in documents.columns if c not in ("t", "ids")]
-        return documents.withColumn("t", self._shared(self.tables | known)).select(*kept, ids)
-
-    def decode(self, tokens: DataFrame) -> DataFrame:
-        """``tokens`` with ``decoded``, the bytes that the ids in ``signs``, one character each, stand for."""
-        joined = F.transform(F.array("t"), lambda t: F.array_join(F.transform("signs", lambda c: _get(t["contents"], F.ascii(c))), ""))
-        decoded = F.encode(F.get(joined, F.lit(0)), "ISO-8859-1").alias("decoded")
-        return tokens.withColumn("t", self.contents).select(*tokens.columns, decoded)
+def encode_and_decode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """What :func:`decode_ids` gives for :func:`encode_texts`, in one pass and so with half the Python workers."""
+    pieces, kept = _split(documents.drop("decoded"))
+    encode, decode = _encoder(ranks, kept), _decoder(ranks, [*kept, "ids"])
+    return pieces.mapInArrow(lambda batches: decode(encode(batches)), _schema(pieces, kept, "ids", "decoded"))
 
 
 def token_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
@@ -185,16 +138,11 @@ def token_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
     The ids are hashed as little-endian unsigned 32-bit integers. A null text counts as an empty one. Repeated rows
     give repeated results.
     """
-    pairs = BytePairs(documents.sparkSession, read_ranks(ranks_path))
-    documents = documents.select("doc_id", "text")
-    encoded = pairs.encode(documents, pairs.known_pieces(documents))
-    signs = F.when(F.col("ids") == "", F.array().cast("array<string>")).otherwise(F.split("ids", ""))
-    # A zero after each id's 16 bits makes 32.
-    wide = F.when(F.size("signs") > 0, F.concat(F.array_join("signs", "\x00"), F.lit("\x00"))).otherwise("")
-    tokens = pairs.decode(encoded.select("doc_id", signs.alias("signs")))
+    ranks = read_ranks(ranks_path)
+    tokens = encode_and_decode(documents.select("doc_id", "text"), ranks)
     return tokens.select(
         "doc_id",
-        F.size("signs").cast("long").alias("n_tokens"),
-        F.sha2(F.encode(wide, "UTF-16LE"), 256).alias("ids_sha256"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -299,3 +299,21 @@ def test_preferences_share_the_common_turns(spark):
     assert got[1]["prompt"] == "<|user|>\nhi < |end|><|end|>\n<|assistant|>\nyes<|end|>\n<|user|>\nwhy<|end|>\n"
     assert [tuple(s) for s in got[1]["rejected"]] == [("<|assistant|>\n", False), ("no<|end|>\n", True)]
     assert got[2]["chosen"] == [] and got[3]["prompt"] == "" and got[4]["rejected"] == []
+
+
+def test_byte_pairs_of_a_very_long_word():
+    path = os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")
+    ranks = byte_pairs.read_ranks(path)
+    plain = tiktoken.Encoding("own", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
+    word = "".join(np.random.default_rng(4).choice(list("abcdefgé"), 50_000))  # made up for the test
+    for text in (word, "a" * 50_000):
+        assert byte_pairs.merge_piece(text.encode(), ranks) == plain.encode_ordinary(text)
+
+
+def test_byte_pairs_keep_the_other_columns_and_take_no_rows(odd):
+    ranks = byte_pairs.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(odd, ranks), ranks)
+    assert decoded.columns == ["doc_id", "score", "t", "ids", "decoded"]
+    assert {r["doc_id"]: bytes(r["decoded"]).decode() for r in decoded.collect()} == {i: t or "" for i, t in enumerate(ODD)}
+    assert byte_pairs.encode_and_decode(odd, ranks).orderBy("doc_id").collect() == decoded.orderBy("doc_id").collect()
+    assert byte_pairs.encode_texts(odd.limit(0), ranks).count() == 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from presslake.llm.shingle_join import similar_documents
 from presslake.operators import gold as gd
+from presslake.operators import incremental as inc
 from presslake.operators import silver as sv
 from presslake.operators.related import related_articles
 from presslake.schemas import BRONZE_ROW, TOPIC_RECORD
@@ -62,6 +63,15 @@ def test_top_keywords_per_language_rank_versions_in_even_tasks(spark, capsys):
     assert {(r["keyword"], r["frequency"], r["rank"]) for r in top.collect()} == {("bridge", 64, 1), ("river", 64, 2)}
 
 
+def test_gold_updates_clean_their_batches_in_even_tasks(spark, capsys, tmp_path, monkeypatch):
+    seen, store = {}, inc.materialize
+    monkeypatch.setattr(inc, "materialize", lambda df, name: store(seen.setdefault(name, df), name))
+    gold = inc.IncrementalGold(spark, str(tmp_path), "2026-07-01")
+    assert gold.update(one_file(spark)) == 1
+    assert deals_before_ranking(plan(seen["first_versions"], capsys))
+    assert gold.counts().where("table_name = 'articles_per_source'").first()["article_count"] == 64
+
+
 def test_near_copies_shuffle_their_links(spark, capsys):
     docs = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(40 + i % 2))) for i in range(6)], "doc_id long, text string")
     groups = similar_documents(docs, share=80, words=5)

@@ -11,6 +11,7 @@ from presslake.operators import gold as gd
 from presslake.operators import incremental as inc
 from presslake.operators import silver as sv
 from presslake.operators.related import related_articles
+from presslake.queries import articles as Q
 from presslake.schemas import BRONZE_ROW, TOPIC_RECORD
 from presslake.streaming import events as ev
 from presslake.streaming import jobs as sj
@@ -51,6 +52,27 @@ def deals_before_ranking(text: str) -> bool:
     return "REBALANCE" in text.rpartition("WindowGroupLimit")[2]
 
 
+def ranked_columns(df, capsys) -> str:
+    """The columns that are sorted and shuffled to find the first version of each article."""
+    capsys.readouterr()
+    df.explain("formatted")
+    return re.search(r"\) WindowGroupLimit\s*\nInput \[\d+\]: (.*)", capsys.readouterr().out)[1]
+
+
+def test_top_keywords_rank_versions_without_their_texts(spark, capsys, tmp_path):
+    one_file(spark).write.parquet(f"{tmp_path}/raw_articles.parquet")
+    top = Q.top_keywords(spark, str(tmp_path))
+    assert not re.search("title|content", ranked_columns(top, capsys))
+    assert [tuple(r)[:2] for r in top.collect()] == [("bridge", 64), ("river", 64), ("stone", 64), ("title", 64)]
+
+
+def test_filters_use_texts_that_are_cleaned_already(spark, capsys):
+    capsys.readouterr()
+    sv.silver_transform(one_file(spark), "2026-07-01").explain("formatted")
+    conditions = re.findall("Condition : .*", capsys.readouterr().out)
+    assert conditions and not any("regexp_replace" in c for c in conditions)
+
+
 def test_top_keywords_rank_versions_in_even_tasks(spark, capsys):
     top = gd.top_keywords(sv.silver_articles(one_file(spark), "2026-07-01"))
     assert deals_before_ranking(plan(top, capsys))

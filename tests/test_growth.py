@@ -66,6 +66,13 @@ def test_top_keywords_rank_versions_without_their_texts(spark, capsys, tmp_path)
     assert [tuple(r)[:2] for r in top.collect()] == [("bridge", 64), ("river", 64), ("stone", 64), ("title", 64)]
 
 
+def test_top_keywords_per_language_rank_versions_without_their_texts(spark, capsys, tmp_path):
+    one_file(spark).write.parquet(f"{tmp_path}/raw_articles.parquet")
+    top = Q.top_keywords_per_language(spark, str(tmp_path))
+    assert not re.search("title|content", ranked_columns(top, capsys))
+    assert {(r["keyword"], r["frequency"], r["rank"]) for r in top.collect()} == {(w, 64, i + 1) for i, w in enumerate(("bridge", "river", "stone", "title"))}
+
+
 def test_filters_use_texts_that_are_cleaned_already(spark, capsys):
     capsys.readouterr()
     sv.silver_transform(one_file(spark), "2026-07-01").explain("formatted")

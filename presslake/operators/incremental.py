@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from presslake.operators.gold import UNKNOWN, article_top_keywords, day_bucket
+from presslake.operators.gold import KEYWORDS_PER_ARTICLE, UNKNOWN, article_top_keywords, day_bucket, with_keywords
 from presslake.operators.silver import first_per_key, silver_transform
 from presslake.session import materialize, read_stored
 
 COUNTS = "table_name string, key string, article_count long, raised struct<no_batch: boolean, first_seq: long, batch_id: string>"
-KEYWORDS_PER_ARTICLE = 20
 
 
 class IncrementalGold:
@@ -57,10 +56,11 @@ class IncrementalGold:
         rows = rows.join(F.broadcast(fresh), F.col("batch_id").eqNullSafe(F.col("_batch"))).withColumn("raised", raised)
         rows = self._uncounted(rows)
 
-        silver = silver_transform(rows, self.as_of, keep=["raised"])
-        first = first_per_key(silver, "article_id", [F.col("raised"), F.col("seq")])
-        columns = ["seq", "article_id", "title", "content", "source", "category", "country", "language", "published_at", "scraped_at"]
-        first = materialize(first.select(*columns, "raised"), "first_versions")
+        silver = with_keywords(silver_transform(rows, self.as_of, keep=["raised"]))
+        # The keywords stand for the texts, so that no text is sorted, shuffled or stored.
+        columns = ["seq", "article_id", "keywords", "source", "category", "country", "language", "published_at", "scraped_at"]
+        first = first_per_key(silver.select(*columns, "raised"), "article_id", [F.col("raised"), F.col("seq")])
+        first = materialize(first, "first_versions")
 
         update = uuid.uuid4().hex
         first.select("article_id").write.parquet(f"{self.root}/articles/{update}")

@@ -80,6 +80,15 @@ def test_filters_use_texts_that_are_cleaned_already(spark, capsys):
     assert conditions and not any("regexp_replace" in c for c in conditions)
 
 
+def test_gold_updates_rank_versions_without_their_texts(spark, capsys, tmp_path, monkeypatch):
+    seen, store = {}, inc.materialize
+    monkeypatch.setattr(inc, "materialize", lambda df, name: store(seen.setdefault(name, df), name))
+    gold = inc.IncrementalGold(spark, str(tmp_path), "2026-07-01")
+    assert gold.update(one_file(spark)) == 1
+    assert not re.search("title|content", ranked_columns(seen["first_versions"], capsys))
+    assert gold.counts().where("table_name = 'top_keywords' and article_count = 64").count() == 4
+
+
 def test_top_keywords_rank_versions_in_even_tasks(spark, capsys):
     top = gd.top_keywords(sv.silver_articles(one_file(spark), "2026-07-01"))
     assert deals_before_ranking(plan(top, capsys))

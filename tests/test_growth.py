@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from presslake.llm import components
 from presslake.llm.shingle_join import similar_documents
 from presslake.operators import gold as gd
 from presslake.operators import incremental as inc
@@ -89,6 +90,16 @@ def test_gold_updates_rank_versions_without_their_texts(spark, capsys, tmp_path,
     assert gold.counts().where("table_name = 'top_keywords' and article_count = 64").count() == 4
 
 
+def test_components_join_nothing(spark, capsys, monkeypatch):
+    plans, store = [], components.materialize
+    monkeypatch.setattr(components, "materialize", lambda df, name: plans.append(plan(df, capsys)) or store(df, name))
+    chain = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(31, 30), (40, 40)], "a long, b long")
+    found = {tuple(r) for r in components.connected_components(chain).collect()}
+    assert found == {(i, 0) for i in range(21)} | {(30, 30), (31, 30)}
+    assert len(plans) > 1 and not any("Join" in p for p in plans)
+    assert components.connected_components(chain.where("a = b")).count() == 0
+
+
 def test_top_keywords_rank_versions_in_even_tasks(spark, capsys):
     top = gd.top_keywords(sv.silver_articles(one_file(spark), "2026-07-01"))
     assert deals_before_ranking(plan(top, capsys))

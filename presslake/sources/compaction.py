@@ -47,7 +47,7 @@ class Landing:
 
     def _waiting(self) -> DataFrame:
         """Hourly files that no commit names, with their days and sizes; only the listing is read."""
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json*")  # also compressed
         files = files.load(self.hourly).select("path", "length").withColumns(_file_key(F.col("path")))
         return files.where("file != ''").join(self.commits().select("file"), "file", "left_anti")
 

@@ -32,20 +32,25 @@ from presslake.session import materialize
 _WEIGHTS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
-def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text; a text with fewer words is one shingle."""
-    for _, hashes, offsets in word_blocks(texts):
+def shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids and sorted distinct shingle hashes of the texts (id, text), a few at a time, as whole batches take much memory.
+
+    A text with fewer words is one shingle.
+    """
+    for batch, (row, hashes, offsets) in ((b, block) for b in batches for block in word_blocks(b.column(1))):
+        sets = []
         joined = np.zeros(max(len(hashes) - words + 1, 0), np.uint64)
         for i in range(words):
             joined += hashes[i : i + len(joined)] * _WEIGHTS[i]
         joined = mix(joined)
         for start, stop in zip(offsets[:-1], offsets[1:], strict=True):
             if stop - start >= words:
-                yield np.unique(joined[start : stop - words + 1])
+                sets.append(np.unique(joined[start : stop - words + 1]))
             else:
                 own = hashes[start:stop]
                 whole = (own * _WEIGHTS[: len(own)]).sum(dtype=np.uint64) + np.uint64(len(own))
-                yield mix(np.array([whole] if len(own) else [], np.uint64))
+                sets.append(mix(np.array([whole] if len(own) else [], np.uint64)))
+        yield batch.column(0).slice(row, len(sets)), sets
 
 
 @dataclass
@@ -86,7 +91,10 @@ def _linked(sets: list[np.ndarray], share: int) -> np.ndarray:
     """For each set, the first set of its component."""
     sizes = np.array([len(s) for s in sets])
     root = np.full(len(sets), -1)
-    codes, tokens = np.unique(np.concatenate(sets), return_inverse=True)
+    codes = np.concatenate(sets)
+    codes.sort()
+    codes = codes[np.append(True, codes[1:] != codes[:-1])]
+    tokens = np.concatenate([np.searchsorted(codes, s) for s in sets])
     starts = np.cumsum(sizes) - sizes
     left = np.arange(len(sets))
     flat, bounds = tokens, starts
@@ -124,17 +132,17 @@ def similar_documents(documents: DataFrame, share: int = 90, words: int = 3, blo
     counted_part = np.uint64(min(2 * (100 - share), 100) * ((1 << 64) // 100) - 1)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for ids, sets in shingle_sets(batches, words):
             sizes, ones, twos, parts = [], [], [], []
-            for shingles in shingle_sets(batch.column(1), words):
+            for shingles in sets:
                 mixed = mix(shingles ^ np.uint64(0x5851F42D4C957F2D))
                 sizes.append(len(shingles))
                 ones.append(mixed.sum(dtype=np.uint64))
                 twos.append((mixed >> np.uint64(7) ^ shingles).sum(dtype=np.uint64))
                 parts.append(shingles[: np.searchsorted(shingles, counted_part)].view(np.int64))
-            flat = pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64))
+            flat = pa.array(np.concatenate(parts))
             ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (ones, twos))]
+            columns = [ids, pa.array(sizes, pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (ones, twos))]
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.ListArray.from_arrays(pa.array(ends), flat)], names=["doc_id", "n_shingles", "one", "two", "part"]
             )
@@ -149,11 +157,10 @@ def similar_documents(documents: DataFrame, share: int = 90, words: int = 3, blo
     open_ = classes.join(own, "one", "left").where(F.coalesce("own", F.lit(0)) <= lacking).select("id")
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch.column(1), words))
+        for ids, sets in shingle_sets(batches, words):
             keys = [rule.combinations(s).view(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                [ids, pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
                 names=["id", "shingles", "keys"],
             )
 

@@ -11,8 +11,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Bytes of text hashed at once; one longer text is still hashed whole, on its own.
-BLOCK_BYTES = 1 << 21
+# Bytes of text hashed at once; one longer text is still hashed whole, on its own. A task needs many times
+# as much memory, and a Python worker keeps much of it for the stages that follow.
+BLOCK_BYTES = 1 << 18
 # Words whose features are computed at once.
 NEW_WORDS = 1 << 15
 

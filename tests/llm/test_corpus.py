@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 
 from presslake.llm import byte_pairs, decontamination, language, licenses, preferences, queries, shingle_join, token_files, top_k, toxicity
 from presslake.llm.main_text import extract_main_text, main_text
+from presslake.llm.words import word_blocks
 
 SCALE = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -317,3 +319,24 @@ def test_byte_pairs_keep_the_other_columns_and_take_no_rows(odd):
     assert {r["doc_id"]: bytes(r["decoded"]).decode() for r in decoded.collect()} == {i: t or "" for i, t in enumerate(ODD)}
     assert byte_pairs.encode_and_decode(odd, ranks).orderBy("doc_id").collect() == decoded.orderBy("doc_id").collect()
     assert byte_pairs.encode_texts(odd.limit(0), ranks).count() == 0
+
+
+def test_shingles_of_many_texts_take_little_memory():
+    texts = [" ".join(f"w{i}x{j}" for j in range(400)) for i in range(2000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array(texts)], names=["id", "text"])
+    tracemalloc.start()
+    found = [(i, len(s)) for ids, sets in shingle_join.shingle_sets(iter([batch]), 5) for i, s in zip(ids.to_pylist(), sets, strict=True)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(i, 396) for i in range(2000)]
+    assert peak < 32 << 20
+
+
+def test_words_of_many_texts_take_little_memory():
+    texts = pa.array([" ".join(f"w{i}x{j}" for j in range(400)) for i in range(2000)])
+    tracemalloc.start()
+    words = sum(len(hashes) for _, hashes, _ in word_blocks(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words == 800_000
+    assert peak < 32 << 20
